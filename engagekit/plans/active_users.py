@@ -81,3 +81,95 @@ def mau_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = "2022
     out = series.withColumn("segment", F.coalesce("branch", F.lit(""))).withColumn("month", month_start("ds"))
     stored = replace_partitions(out, store, ["is_total", "segment", "month"])
     return stored.select("branch", "is_total", "ds", "dau", "mtd", "target", "pace", "completion_pct")
+
+
+# DuckDB statements of the same results over the tables as views, written the
+# direct way (one distinct count per day or period) as a check of the
+# first-seen plans above.
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT app_date AS ds, count(DISTINCT id)::BIGINT AS dau FROM activity GROUP BY app_date
+"""
+
+MONTHLY_ACTIVE_USERS_SQL = """
+SELECT date_trunc('month', app_date)::DATE AS month, count(DISTINCT id)::BIGINT AS mau
+FROM activity GROUP BY 1
+"""
+
+MONTH_TO_DATE_USERS_SQL = """
+WITH ud AS (SELECT DISTINCT id, app_date FROM activity),
+bounds AS (SELECT date_trunc('month', min(app_date))::DATE AS lo, max(app_date) AS hi FROM ud),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS ds FROM bounds)
+SELECT d.ds, count(DISTINCT u.id)::BIGINT AS mtd
+FROM days d LEFT JOIN ud u
+  ON u.app_date BETWEEN date_trunc('month', d.ds)::DATE AND d.ds
+GROUP BY d.ds
+"""
+
+PACE_FROM_ZERO_SQL = """
+WITH mau AS (SELECT date_trunc('month', app_date)::DATE AS month, count(DISTINCT id) AS mau
+             FROM activity GROUP BY 1),
+d AS (SELECT DISTINCT app_date AS ds FROM activity),
+t AS (SELECT d.ds, coalesce(m.mau, 0)::DOUBLE AS target, dayofmonth(last_day(d.ds))::DOUBLE AS n
+      FROM d LEFT JOIN mau m ON m.month = (date_trunc('month', d.ds) - INTERVAL 1 MONTH)::DATE)
+SELECT ds, target::BIGINT AS target,
+       trunc((target / (n - 1)) * dayofmonth(ds) + (target - (target / (n - 1)) * n))::BIGINT AS pace
+FROM t
+"""
+
+MAU_SNAPSHOT_AS_OF_SQL = """
+WITH ud AS (SELECT DISTINCT id, app_date FROM activity WHERE app_date <= DATE '2022-06-15'),
+seg AS (SELECT u.id, u.app_date, s.branch, s.is_total
+        FROM ud u LEFT JOIN user_profiles p ON p.id = u.id
+        CROSS JOIN LATERAL (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+                            UNION ALL SELECT p.sub_branch, FALSE WHERE p.sub_branch IS NOT NULL) s),
+segments AS (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+             UNION ALL SELECT DISTINCT sub_branch, FALSE FROM user_profiles WHERE sub_branch IS NOT NULL),
+m AS (SELECT branch, is_total,
+             count(DISTINCT id) FILTER (WHERE app_date >= DATE '2022-06-01') AS mtd,
+             count(DISTINCT id) FILTER (WHERE app_date BETWEEN DATE '2022-05-01' AND DATE '2022-05-31') AS target,
+             count(DISTINCT id) FILTER (WHERE app_date = DATE '2022-06-15') AS dau
+      FROM seg GROUP BY branch, is_total)
+SELECT s.branch, s.is_total, coalesce(m.mtd, 0)::BIGINT AS mtd, coalesce(m.target, 0)::BIGINT AS target,
+       CASE WHEN coalesce(m.target, 0) = 0 THEN 0.0
+            ELSE ((20000 * m.mtd + m.target) // (2 * m.target)) / 100.0 END AS completion_pct,
+       coalesce(m.dau, 0)::BIGINT AS dau
+FROM segments s LEFT JOIN m ON s.is_total = m.is_total AND s.branch IS NOT DISTINCT FROM m.branch
+"""
+
+MAU_DASHBOARD_REFRESH_SQL = """
+WITH ud AS (SELECT DISTINCT id, app_date FROM activity WHERE app_date <= DATE '2022-06-30'),
+seg AS (SELECT u.id, u.app_date, s.branch, s.is_total
+        FROM ud u LEFT JOIN user_profiles p ON p.id = u.id
+        CROSS JOIN LATERAL (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+                            UNION ALL SELECT p.sub_branch, FALSE WHERE p.sub_branch IS NOT NULL) s),
+segments AS (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+             UNION ALL SELECT DISTINCT sub_branch, FALSE FROM user_profiles WHERE sub_branch IS NOT NULL),
+days AS (SELECT unnest(generate_series(DATE '2021-01-01', DATE '2022-06-30', INTERVAL 1 DAY))::DATE AS ds),
+grid AS (SELECT s.branch, s.is_total, d.ds FROM segments s, days d),
+dau AS (SELECT branch, is_total, app_date AS ds, count(DISTINCT id) AS dau FROM seg GROUP BY ALL),
+mtd AS (SELECT g.branch, g.is_total, g.ds, count(DISTINCT x.id) AS mtd
+        FROM grid g LEFT JOIN seg x ON x.is_total = g.is_total AND x.branch IS NOT DISTINCT FROM g.branch
+         AND x.app_date BETWEEN date_trunc('month', g.ds)::DATE AND g.ds
+        GROUP BY ALL),
+mau AS (SELECT branch, is_total, date_trunc('month', app_date)::DATE AS month, count(DISTINCT id) AS mau
+        FROM seg GROUP BY ALL),
+t AS (SELECT g.branch, g.is_total, g.ds, coalesce(d.dau, 0) AS dau, m.mtd, coalesce(p.mau, 0) AS target,
+             dayofmonth(last_day(g.ds))::DOUBLE AS n
+      FROM grid g
+      LEFT JOIN dau d ON d.is_total = g.is_total AND d.branch IS NOT DISTINCT FROM g.branch AND d.ds = g.ds
+      JOIN mtd m ON m.is_total = g.is_total AND m.branch IS NOT DISTINCT FROM g.branch AND m.ds = g.ds
+      LEFT JOIN mau p ON p.is_total = g.is_total AND p.branch IS NOT DISTINCT FROM g.branch
+       AND p.month = (date_trunc('month', g.ds) - INTERVAL 1 MONTH)::DATE)
+SELECT branch, is_total, ds, dau::BIGINT AS dau, mtd::BIGINT AS mtd, target::BIGINT AS target,
+       trunc((target / (n - 1)) * dayofmonth(ds) + (target - (target / (n - 1)) * n))::BIGINT AS pace,
+       CASE WHEN target = 0 THEN 0.0 ELSE ((20000 * mtd + target) // (2 * target)) / 100.0 END AS completion_pct
+FROM t
+"""
+
+ACTIVITY_USER_DAYS_SQL = """
+WITH r AS (SELECT DISTINCT id, app_date, event_code, event_ts, load_ts FROM activity)
+SELECT id, app_date, count(*)::BIGINT AS events, count(DISTINCT event_code)::BIGINT AS codes,
+       min(event_ts) AS first_event_ts
+FROM r GROUP BY id, app_date
+"""
