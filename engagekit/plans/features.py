@@ -116,3 +116,91 @@ def training_table_build(spark: SparkSession, data_dir: str, cutoff: str = PROFI
     ]
     table = feat.training_table(base, families)
     return save_table(table, f"{store}/training_table")
+
+
+# DuckDB statements of the same results over the tables as views.
+
+_WINDOW_EVENTS = """
+ev AS (SELECT DISTINCT id, app_date, event_code, event_ts, load_ts FROM activity
+       WHERE app_date BETWEEN DATE '2021-07-01' AND DATE '2021-12-31' AND event_code IS NOT NULL)"""
+
+MODULE_SHARES_SQL = f"""WITH {_WINDOW_EVENTS},
+mapped AS (SELECT ev.id, m.module FROM ev JOIN event_modules m ON m.event_code = ev.event_code),
+per AS (SELECT id, module, count(*) AS module_events FROM mapped GROUP BY ALL),
+tot AS (SELECT id, sum(module_events) AS all_times FROM per GROUP BY id)
+SELECT per.id, per.module, per.module_events::BIGINT AS module_events, tot.all_times::BIGINT AS all_times,
+       per.module_events / tot.all_times AS share
+FROM per JOIN tot USING (id) WHERE per.module NOT IN ('Legacy Menu', 'Open API')"""
+
+WEEKDAY_SHARES_SQL = f"""WITH {_WINDOW_EVENTS}
+SELECT id,
+  count(*) FILTER (WHERE isodow(app_date) = 1) / count(*) AS monday,
+  count(*) FILTER (WHERE isodow(app_date) = 2) / count(*) AS tuesday,
+  count(*) FILTER (WHERE isodow(app_date) = 3) / count(*) AS wednesday,
+  count(*) FILTER (WHERE isodow(app_date) = 4) / count(*) AS thursday,
+  count(*) FILTER (WHERE isodow(app_date) = 5) / count(*) AS friday,
+  count(*) FILTER (WHERE isodow(app_date) = 6) / count(*) AS saturday,
+  count(*) FILTER (WHERE isodow(app_date) = 7) / count(*) AS sunday
+FROM ev GROUP BY id"""
+
+LAST_ACTIVITY_GAP_SQL = """
+WITH d AS (SELECT DISTINCT id, app_date FROM activity WHERE app_date BETWEEN DATE '2021-07-01' AND DATE '2021-12-31'),
+r AS (SELECT id, app_date, row_number() OVER (PARTITION BY id ORDER BY app_date DESC) AS k FROM d)
+SELECT id, coalesce(datediff('day', max(app_date) FILTER (WHERE k = 2), max(app_date) FILTER (WHERE k = 1)), 90)::INT
+  AS last_two_event_datediff
+FROM r WHERE k <= 2 GROUP BY id"""
+
+ORDER_CATEGORY_TOTALS_SQL = """
+WITH treated AS (SELECT DISTINCT m AS id FROM (SELECT unnest(group_user) AS m FROM campaign_groups
+                 WHERE operation_id = 910006 AND group_name <> '对照组') WHERE m <> 0),
+o AS (SELECT DISTINCT order_id, id, trc_type, total_amount FROM trade_orders
+      WHERE create_date BETWEEN DATE '2021-07-01' AND DATE '2021-12-31' AND id IN (SELECT id FROM treated))
+SELECT id,
+  count(*) FILTER (WHERE trc_type IN ('0104', '0105', '0111'))::BIGINT AS lc_order_times,
+  coalesce(sum(total_amount) FILTER (WHERE trc_type IN ('0104', '0105', '0111')), 0)::DECIMAL(28, 2) AS lc_order_amount,
+  count(*) FILTER (WHERE trc_type IN ('0106', '0107', '0108', '0109', '0110'))::BIGINT AS jj_order_times,
+  coalesce(sum(total_amount) FILTER (WHERE trc_type IN ('0106', '0107', '0108', '0109', '0110')), 0)::DECIMAL(28, 2)
+    AS jj_order_amount,
+  count(*) FILTER (WHERE trc_type IN ('1', '0', '-'))::BIGINT AS gjs_order_times,
+  coalesce(sum(total_amount) FILTER (WHERE trc_type IN ('1', '0', '-')), 0)::DECIMAL(28, 2) AS gjs_order_amount
+FROM o GROUP BY id"""
+
+UNMAPPED_EVENT_CODES_SQL = """
+SELECT event_code, count(*)::BIGINT AS events, count(DISTINCT id)::BIGINT AS users,
+       min(app_date) AS first_date, max(app_date) AS last_date
+FROM activity WHERE event_code IS NOT NULL AND event_code NOT IN (SELECT event_code FROM event_modules)
+GROUP BY event_code"""
+
+ENCODE_PROFILE_SQL = """
+WITH l AS (SELECT sub_branch, row_number() OVER (ORDER BY sub_branch) AS code
+           FROM (SELECT DISTINCT sub_branch FROM user_profiles WHERE sub_branch LIKE '%(汇总)'))
+SELECT p.id, p.user_id, p.gender, p.user_level, p.population,
+  CASE WHEN p.nation = 1 THEN 1 ELSE 2 END AS nation,
+  CASE WHEN p.education IN (40, 9, 16, 24, 34) THEN 1
+       WHEN p.education IN (30, 43, 5, 18) THEN 2
+       WHEN p.education IN (25, 6, 20, 37, 28, 35, 19, 27, 46, 47, 36, 21, 3, 10) THEN 3
+       WHEN p.education IN (23, 15, 32, 29, 2, 11, 1, 14, 38, 13, 45, 12) THEN 4
+       WHEN p.education IN (42, 7, 17, 33, 39) THEN 5
+       WHEN p.education IN (51, 44, 26, 50, 41) THEN 6 ELSE 7 END AS education,
+  datediff('day', p.account_opening_date, DATE '2021-12-31') / 30.0 AS account_opening_date,
+  CASE WHEN p.country = 156 THEN 0 ELSE 1 END AS country,
+  CASE WHEN p.job_level BETWEEN 1 AND 12 THEN p.job_level ELSE 13 END AS job_level,
+  p.age_range AS age, p.relationship_type, p.marriage,
+  TRY_CAST(trim(p.inline_customer) AS INTEGER) AS inline_customer,
+  coalesce(l.code, 0)::INT AS sub_branch
+FROM user_profiles p LEFT JOIN l ON l.sub_branch = p.sub_branch"""
+
+LABEL_USERS_SQL = """
+SELECT DISTINCT t.id, CASE WHEN t.id IN (SELECT id FROM positive_users) THEN 1 ELSE 0 END AS label
+FROM target_users t WHERE t.id IN (SELECT id FROM user_profiles)"""
+
+_AMOUNTS = "fa_bal, aum, ifib_bal, bond_bal, fund_bal, oth_inv_bal, load_bal"
+
+BALANCE_SNAPSHOT_SQL = f"""
+SELECT DISTINCT id, bal_date, {_AMOUNTS} FROM balances
+WHERE bal_date = (SELECT max(bal_date) FROM balances WHERE bal_date <= DATE '2022-03-20')"""
+
+BALANCE_ASOF_PER_USER_SQL = f"""
+WITH b AS (SELECT DISTINCT * FROM balances WHERE bal_date <= DATE '2022-06-30'),
+l AS (SELECT id, max(bal_date) AS bal_date FROM b GROUP BY id)
+SELECT id, bal_date, {_AMOUNTS} FROM b JOIN l USING (id, bal_date)"""

@@ -90,3 +90,45 @@ def dau_forecast_refresh(spark: SparkSession, data_dir: str, start: str = SERIES
                        f"{store}/digest", [*KEYS, "month"])
     return all_rows.select(act.branch_column(), "ds", "y", "yhat", "yhat_lower", "yhat_upper",
                            (F.col("y") - F.col("yhat") < 0).alias("flagged"))
+
+
+# DuckDB statements of the same results over the tables as views.
+
+_TREND = """
+WITH ud AS (SELECT DISTINCT id, app_date FROM activity),
+seg AS (SELECT u.id, u.app_date, s.branch, s.is_total
+        FROM ud u LEFT JOIN user_profiles p ON p.id = u.id
+        CROSS JOIN LATERAL (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+                            UNION ALL SELECT p.sub_branch, FALSE WHERE p.sub_branch IS NOT NULL) s),
+segments AS (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+             UNION ALL SELECT DISTINCT sub_branch, FALSE FROM user_profiles WHERE sub_branch IS NOT NULL),
+days AS (SELECT unnest(generate_series(DATE '2021-01-01', (SELECT max(app_date) FROM activity),
+                                       INTERVAL 1 DAY))::DATE AS ds),
+dau AS (SELECT branch, is_total, app_date AS ds, count(DISTINCT id) AS dau FROM seg GROUP BY ALL),
+s AS (SELECT g.branch, g.is_total, d.ds, coalesce(x.dau, 0)::DOUBLE AS y,
+             datediff('day', DATE '2000-01-01', d.ds)::DOUBLE AS x
+      FROM segments g CROSS JOIN days d
+      LEFT JOIN dau x ON x.is_total = g.is_total AND x.branch IS NOT DISTINCT FROM g.branch AND x.ds = d.ds),
+w AS (SELECT *, regr_count(y, x) OVER win AS m, regr_slope(y, x) OVER win AS b,
+             regr_intercept(y, x) OVER win AS a, regr_syy(y, x) OVER win AS syy,
+             regr_sxy(y, x) OVER win AS sxy, regr_sxx(y, x) OVER win AS sxx
+      FROM s WINDOW win AS (PARTITION BY branch, is_total ORDER BY ds
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+f AS (SELECT branch, ds, y::BIGINT AS y, a + b * x AS yhat,
+             sqrt(greatest(syy - sxy * sxy / sxx, 0) / (m - 2)) AS sd
+      FROM w WHERE m >= 14)"""
+
+WALK_FORWARD_FORECAST_SQL = _TREND + """
+SELECT branch, ds, y, yhat, yhat - 1.2816 * sd AS yhat_lower, yhat + 1.2816 * sd AS yhat_upper FROM f"""
+
+DAU_ANOMALIES_SQL = _TREND + """
+SELECT branch, ds, y, yhat AS bound, y - yhat AS residual FROM f WHERE y - yhat < 0"""
+
+ANOMALY_DIGEST_SQL = _TREND + """
+SELECT branch, date_trunc('month', ds)::DATE AS month, string_agg(strftime(ds, '%Y-%m-%d'), ',' ORDER BY ds) AS days,
+       count(*)::BIGINT AS flagged_days
+FROM f WHERE y - yhat < 0 GROUP BY ALL"""
+
+DAU_FORECAST_REFRESH_SQL = _TREND + """
+SELECT branch, ds, y, yhat, yhat - 1.2816 * sd AS yhat_lower, yhat + 1.2816 * sd AS yhat_upper,
+       y - yhat < 0 AS flagged FROM f"""

@@ -21,7 +21,7 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return datetime.datetime(v.year, v.month, v.day)
@@ -66,7 +66,8 @@ def assert_same(spark_df, data_dir: str, sql: str, float_tol: float = 1e-6) -> N
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
     for g, w in zip(got, want):
         for a, b, name in zip(g, w, columns):
-            if isinstance(a, float) or isinstance(b, float):
+            if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+                    and not isinstance(a, bool) and not isinstance(b, bool):
                 assert a is not None and b is not None and abs(a - b) <= float_tol * max(1.0, abs(b)), \
                     (name, g, w)
             else:
