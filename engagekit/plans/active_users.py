@@ -68,9 +68,10 @@ def mau_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = "2022
 
     Computes, for every segment and day from ``start`` to ``as_of``, daily and
     month-to-date users, last month's total as target, the paced line and the
-    completion. The series is stored partitioned by segment and month with
-    dynamic overwrite, so polling twice on one day rewrites that month once
-    and stores each day once. Returns the stored series.
+    completion. The series of every segment is stored partitioned by month
+    with dynamic overwrite, so a refresh rewrites each month it computes for
+    all segments, and polling twice on one day stores that day once.
+    Returns the stored series.
     """
     store = store or new_run_dir(spark, "mau_dashboard")
     t = Tables(spark, data_dir)
@@ -78,8 +79,8 @@ def mau_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = "2022
     days = act.user_days(t.activity.where(
         F.col("app_date").between(F.add_months(month_start(F.lit(start).cast("date")), -1), day)))
     series = act.segment_progress(days, t.user_profiles, start, as_of)
-    out = series.withColumn("segment", F.coalesce("branch", F.lit(""))).withColumn("month", month_start("ds"))
-    stored = replace_partitions(out, store, ["is_total", "segment", "month"])
+    out = series.withColumn("month", month_start("ds"))
+    stored = replace_partitions(out, store, ["month"], cluster=True)
     return stored.select("branch", "is_total", "ds", "dau", "mtd", "target", "pace", "completion_pct")
 
 
@@ -173,3 +174,20 @@ SELECT id, app_date, count(*)::BIGINT AS events, count(DISTINCT event_code)::BIG
        min(event_ts) AS first_event_ts
 FROM r GROUP BY id, app_date
 """
+
+STREAM_DAILY_ACTIVE_USERS_SQL = """
+SELECT app_date, count(DISTINCT id)::BIGINT AS dau FROM activity GROUP BY app_date
+"""
+
+STREAM_MAU_PROGRESS_SQL = """
+WITH ud AS (SELECT DISTINCT id, app_date FROM activity),
+days AS (SELECT unnest(generate_series(DATE '2021-01-01', (SELECT max(app_date) FROM ud), INTERVAL 1 DAY))::DATE AS ds),
+mtd AS (SELECT d.ds, count(DISTINCT u.id) AS mtd FROM days d
+        LEFT JOIN ud u ON u.app_date BETWEEN date_trunc('month', d.ds)::DATE AND d.ds GROUP BY d.ds),
+mau AS (SELECT date_trunc('month', app_date)::DATE AS month, count(DISTINCT id) AS mau FROM ud GROUP BY 1),
+t AS (SELECT m.ds, m.mtd, coalesce(p.mau, 0) AS target FROM mtd m
+      LEFT JOIN mau p ON p.month = (date_trunc('month', m.ds) - INTERVAL 1 MONTH)::DATE)
+SELECT ds, mtd::BIGINT AS mtd, target::BIGINT AS target,
+       CASE WHEN target = 0 THEN 0.0 ELSE ((20000 * mtd + target) // (2 * target)) / 100.0 END AS completion_pct
+FROM t
+"""

@@ -204,3 +204,18 @@ BALANCE_ASOF_PER_USER_SQL = f"""
 WITH b AS (SELECT DISTINCT * FROM balances WHERE bal_date <= DATE '2022-06-30'),
 l AS (SELECT id, max(bal_date) AS bal_date FROM b GROUP BY id)
 SELECT id, bal_date, {_AMOUNTS} FROM b JOIN l USING (id, bal_date)"""
+
+USER_BASE_TABLE_BUILD_SQL = f"""
+WITH e AS ({ENCODE_PROFILE_SQL}),
+l AS ({LABEL_USERS_SQL}),
+b AS (SELECT DISTINCT id, {_AMOUNTS} FROM balances
+      WHERE bal_date = (SELECT max(bal_date) FROM balances WHERE bal_date <= DATE '2021-12-31'))
+SELECT e.id, e.user_id, coalesce(e.gender, 0) AS gender, coalesce(e.user_level, 0) AS user_level,
+       coalesce(e.population, 0) AS population, e.nation, e.education,
+       coalesce(e.account_opening_date, 0) AS account_opening_date, e.country, e.job_level,
+       coalesce(e.age, 0) AS age, coalesce(e.relationship_type, 0) AS relationship_type,
+       coalesce(e.marriage, 0) AS marriage, coalesce(e.inline_customer, 0) AS inline_customer, e.sub_branch,
+       l.label, coalesce(b.fa_bal, 0) AS fa_bal, coalesce(b.aum, 0) AS aum, coalesce(b.ifib_bal, 0) AS ifib_bal,
+       coalesce(b.bond_bal, 0) AS bond_bal, coalesce(b.fund_bal, 0) AS fund_bal,
+       coalesce(b.oth_inv_bal, 0) AS oth_inv_bal, coalesce(b.load_bal, 0) AS load_bal
+FROM e JOIN l USING (id) JOIN b USING (id)"""

@@ -87,7 +87,7 @@ def dau_forecast_refresh(spark: SparkSession, data_dir: str, start: str = SERIES
     digest = fc.digest(flags, KEYS)
     replace_partitions(digest.join(touched, [*KEYS, "month"], "right")
                        .select(*KEYS, "month", "days", F.coalesce("flagged_days", F.lit(0)).alias("flagged_days")),
-                       f"{store}/digest", [*KEYS, "month"])
+                       f"{store}/digest", [*KEYS, "month"], cluster=True)
     return all_rows.select(act.branch_column(), "ds", "y", "yhat", "yhat_lower", "yhat_upper",
                            (F.col("y") - F.col("yhat") < 0).alias("flagged"))
 

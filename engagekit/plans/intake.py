@@ -39,23 +39,38 @@ def split_valid_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok"))
 
 
-def collapse_redeliveries(valid: DataFrame) -> DataFrame:
-    """One row per distinct ``(id, app_date, event_code, event_ts)``, earliest ``load_ts`` kept."""
-    return valid.groupBy(*EVENT_KEY).agg(F.min("load_ts").alias("load_ts"))
+def collapse_redeliveries(valid: DataFrame, files_per_day: int = 1) -> DataFrame:
+    """One row per distinct ``(id, app_date, event_code, event_ts)``, earliest ``load_ts`` kept.
+
+    Rows are shuffled once, on ``(app_date, bucket)`` with ``bucket`` a hash of
+    ``(id, event_ts)`` modulo ``files_per_day``. Copies of an event share their
+    bucket, so the aggregation reuses that partitioning without a second
+    exchange, each task then writes one file per day it holds, and a heavy
+    account's rows of a day spread over all of the day's buckets.
+    """
+    bucket = F.pmod(F.xxhash64("id", "event_ts"), F.lit(files_per_day))
+    return (valid.withColumn("_bucket", bucket)
+            .repartition("app_date", "_bucket")
+            .groupBy("app_date", "_bucket", "id", "event_code", "event_ts")
+            .agg(F.min("load_ts").alias("load_ts"))
+            .drop("_bucket"))
 
 
-def activity_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def activity_intake(spark: SparkSession, data_dir: str, store: str | None = None,
+                    files_per_day: int = 1) -> DataFrame:
     """Load raw activity, quarantine invalid rows, drop double deliveries, write the log by day.
 
     Valid rows are written partitioned by ``app_date`` with dynamic overwrite,
     so reloading a day replaces that day; invalid rows go to the quarantine
-    folder. Returns the written event log.
+    folder. ``files_per_day`` sets how many tasks (and files) share a day:
+    size it so one day's rows divided by it fit a task. Returns the written
+    event log.
     """
     store = store or new_run_dir(spark, "activity_intake")
     raw = read_raw_activity(spark, table_path(data_dir, "activity"))
     valid, invalid = split_valid_events(raw)
     append_rows(invalid.withColumn("quarantined_on", F.current_date()), f"{store}/quarantine")
-    log = replace_partitions(collapse_redeliveries(valid), f"{store}/event_log", ["app_date"])
+    log = replace_partitions(collapse_redeliveries(valid, files_per_day), f"{store}/event_log", ["app_date"])
     return log.select(*EVENT_KEY, "load_ts")
 
 
@@ -98,7 +113,7 @@ def late_activity_reconcile(spark: SparkSession, data_dir: str, high_water: str
     series = spine.join(dau, "ds", "left").join(new, "ds", "left").fillna(0, ["dau", "new_users"])
     series = act.running_month_total(series, "new_users", "mtd")
     out = series.select("ds", F.col("dau").cast("long").alias("dau"), "mtd", month_start("ds").alias("month"))
-    stored = replace_partitions(out, f"{store}/series", ["month"])
+    stored = replace_partitions(out, f"{store}/series", ["month"], cluster=True)
     return stored.join(touched, "month", "left_semi").select("ds", "dau", "mtd")
 
 
@@ -126,3 +141,30 @@ def series_backfill(spark: SparkSession, stored_path: str, data_dir: str, month:
     days = act.user_days(spark.read.schema(schemas.ACTIVITY).parquet(table_path(data_dir, "activity")))
     missing = backfill_series(stored, days, month, as_of)
     return append_rows(missing.select(*stored.columns), stored_path)
+
+
+# DuckDB statements of the same results over the tables as views.
+
+ACTIVITY_INTAKE_SQL = """
+SELECT id, app_date, event_code, event_ts, min(load_ts) AS load_ts FROM activity
+WHERE id IS NOT NULL AND app_date IS NOT NULL AND event_ts IS NOT NULL
+  AND app_date = timezone('UTC', event_ts)::DATE
+GROUP BY id, app_date, event_code, event_ts"""
+
+REGISTRATION_TAG_VALIDATION_SQL = """
+WITH v AS (SELECT DISTINCT id, value FROM user_tags WHERE tag_id = 15),
+c AS (SELECT id, value,
+             coalesce(length(value) = 10 AND regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      AND try_strptime(value, '%Y-%m-%d') IS NOT NULL, FALSE) AS valid FROM v)
+SELECT id, value, valid, CASE WHEN valid THEN try_strptime(value, '%Y-%m-%d')::DATE END AS reg_date FROM c"""
+
+LATE_ACTIVITY_RECONCILE_SQL = """
+WITH touched AS (SELECT DISTINCT date_trunc('month', app_date)::DATE AS month FROM activity
+                 WHERE load_ts > TIMESTAMPTZ '2022-05-01 00:00:00+00'),
+days AS (SELECT unnest(generate_series(month, least(last_day(month), DATE '2022-06-30'), INTERVAL 1 DAY))::DATE AS ds
+         FROM touched),
+ud AS (SELECT DISTINCT id, app_date FROM activity)
+SELECT d.ds, count(DISTINCT u.id) FILTER (WHERE u.app_date = d.ds)::BIGINT AS dau,
+       count(DISTINCT u.id)::BIGINT AS mtd
+FROM days d LEFT JOIN ud u ON u.app_date BETWEEN date_trunc('month', d.ds)::DATE AND d.ds
+GROUP BY d.ds"""

@@ -41,12 +41,18 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     return read_back(df, path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> DataFrame:
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
+                       cluster: bool = False) -> DataFrame:
     """Rewrite the partitions of ``path`` that ``df`` holds rows for.
 
     Uses dynamic partition overwrite, so a rerun of a period replaces that
-    period's files and leaves all other periods as they are.
+    period's files and leaves all other periods as they are. ``cluster``
+    first gathers each partition's rows into one task (one file per
+    partition); use it for metric series, whose partitions are small, and
+    not for event-grain tables.
     """
+    if cluster:
+        df = df.repartition(*partition_cols)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
