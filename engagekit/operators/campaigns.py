@@ -101,7 +101,9 @@ def seeded_rank(users: DataFrame, seed: int, key: str = "operation_id") -> DataF
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(key, "_bucket").orderBy("_h", "id")
-    return (hashed.join(offsets, [key, "_bucket"])
+    # At most 4096 offset rows per key value: broadcast, so a key holding most
+    # of the users is never shuffled into one join task.
+    return (hashed.join(F.broadcast(offsets), [key, "_bucket"])
             .withColumn("rank", F.col("_offset") + F.row_number().over(within))
             .drop("_h", "_bucket", "_offset"))
 
@@ -139,7 +141,9 @@ def assign_groups(plan: DataFrame, tags: DataFrame, groups: DataFrame, seed: int
     """
     ranges = draw_plan(plan, tags, groups).where(F.col("hi") > F.col("lo"))
     ranked = seeded_rank(unassigned_audience(plan, tags, groups), seed)
-    joined = ranked.join(ranges.select("operation_id", "group_name", "lo", "hi"), "operation_id")
+    # One range per planned group: a configuration-sized table, broadcast so a
+    # campaign holding most of the audience is not joined in one task.
+    joined = ranked.join(F.broadcast(ranges.select("operation_id", "group_name", "lo", "hi")), "operation_id")
     return (joined.where((F.col("rank") > F.col("lo")) & (F.col("rank") <= F.col("hi")))
             .select("operation_id", "group_name", "id"))
 

@@ -36,14 +36,21 @@ def pace_from_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.mau_pace_from_zero(act.user_days(Tables(spark, data_dir).activity))
 
 
-def activity_user_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def activity_user_days(spark: SparkSession, data_dir: str, store: str | None = None,
+                       files_per_month: int = 4) -> DataFrame:
     """Roll the log up to user-days and store them partitioned by month.
 
-    Rewriting a month replaces that month's files only. Returns the stored roll-up.
+    Rewriting a month replaces that month's files only. Each month is written
+    as ``files_per_month`` files, users spread over them by a hash of the id
+    (size it so a month's user-days divided by it fit a task). Returns the
+    stored roll-up.
     """
     store = store or new_run_dir(spark, "activity_user_days")
     rollup = act.user_day_rollup(Tables(spark, data_dir).activity)
-    stored = replace_partitions(rollup.withColumn("month", month_start("app_date")), store, ["month"])
+    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
+    laid_out = (rollup.withColumn("month", month_start("app_date")).withColumn("_file", bucket)
+                .repartition("month", "_file").drop("_file"))
+    stored = replace_partitions(laid_out, store, ["month"])
     return stored.select("id", "app_date", "events", "codes", "first_event_ts")
 
 
