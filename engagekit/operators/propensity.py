@@ -1,9 +1,11 @@
-"""Out-of-fold propensity scores with Spark ML logistic regression.
+"""Out-of-fold propensity scores with Spark ML.
 
 Users are split into ``k`` folds by a seeded hash of their id. For each fold a
 model is fitted on the other folds and scores that fold, so no user's score
 comes from a model that saw their label. Fitting is distributed by Spark ML;
-the driver only holds the model coefficients.
+the driver only holds the fitted model. The default model is a random forest
+(robust to the mix of codes, shares and money amounts without scaling); a
+regularised logistic regression is the simpler alternative.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -26,25 +28,34 @@ def feature_columns(table: DataFrame, exclude: Sequence[str] = NOT_FEATURES) ->
             if c not in exclude and (t in numeric or t.startswith("decimal"))]
 
 
-def out_of_fold_scores(table: DataFrame, seed: int = 17, folds: int = 5,
-                       reg_param: float = 0.05) -> DataFrame:
+def _pipeline(feats: list[str], model: str, seed: int) -> Pipeline:
+    assemble = VectorAssembler(inputCols=feats, outputCol="_raw", handleInvalid="keep")
+    if model == "forest":
+        forest = RandomForestClassifier(featuresCol="_raw", labelCol="label", numTrees=200, maxDepth=5,
+                                        seed=seed).setProbabilityCol("_p")
+        return Pipeline(stages=[assemble, forest])
+    if model == "logistic":
+        return Pipeline(stages=[
+            assemble,
+            StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="_x", labelCol="label", regParam=0.05, maxIter=100,
+                               probabilityCol="_p"),
+        ])
+    raise ValueError(f"unknown model {model!r}: use 'forest' or 'logistic'")
+
+
+def out_of_fold_scores(table: DataFrame, seed: int = 17, folds: int = 5, model: str = "forest") -> DataFrame:
     """``(id, label, score)``: each user's score from the model fitted without their fold."""
     feats = feature_columns(table)
     data = (table.select("id", F.col("label").cast("int").alias("label"),
                          *[F.col(c).cast("double").alias(c) for c in feats])
             .fillna(0.0, feats)
             .withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(folds))))
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=feats, outputCol="_raw", handleInvalid="keep"),
-        StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="_x", labelCol="label", regParam=reg_param,
-                           elasticNetParam=0.0, maxIter=100, probabilityCol="_p"),
-    ])
+    pipeline = _pipeline(feats, model, seed)
     scored = []
     for k in range(folds):
-        train = data.where(F.col("_fold") != k)
-        model = pipeline.fit(train)
-        scored.append(model.transform(data.where(F.col("_fold") == k))
+        fitted = pipeline.fit(data.where(F.col("_fold") != k))
+        scored.append(fitted.transform(data.where(F.col("_fold") == k))
                       .select("id", "label", vector_to_array("_p")[1].alias("score")))
     out = scored[0]
     for part in scored[1:]:
@@ -53,7 +64,7 @@ def out_of_fold_scores(table: DataFrame, seed: int = 17, folds: int = 5,
 
 
 def roc_auc(scores: DataFrame) -> float:
-    """Area under the ROC curve of ``score`` against ``label`` (ties count one half)."""
+    """Area under the ROC curve of ``score`` against ``label``."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC")
     return ev.evaluate(scores.select(F.col("score").cast("double"), F.col("label").cast("double")))

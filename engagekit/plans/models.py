@@ -17,7 +17,11 @@ def synthetic_profiles(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 
 def label_propensity_model(spark: SparkSession, data_dir: str, seed: int = 17, folds: int = 5,
-                           store: str | None = None) -> DataFrame:
-    """Score every training row with an out-of-fold logistic-regression probability."""
+                           model: str = "forest", store: str | None = None) -> DataFrame:
+    """Score every training row with an out-of-fold probability of being positive.
+
+    The training table is built and saved first (``training_table_build``);
+    ``model`` is ``forest`` (random forest) or ``logistic``.
+    """
     table = training_table_build(spark, data_dir, store=store)
-    return propensity.out_of_fold_scores(table, seed=seed, folds=folds)
+    return propensity.out_of_fold_scores(table, seed=seed, folds=folds, model=model)

@@ -33,6 +33,7 @@ def test_out_of_fold_scores_learn_a_signal(spark):
     scores = propensity.out_of_fold_scores(table, seed=3, folds=3)
     assert scores.count() == 600
     assert propensity.roc_auc(scores) >= 0.65
+    assert propensity.roc_auc(propensity.out_of_fold_scores(table, seed=3, folds=3, model="logistic")) >= 0.65
     again = propensity.out_of_fold_scores(table, seed=3, folds=3)
     diff = scores.join(again.withColumnRenamed("score", "s2"), ["id", "label"]) \
         .where(F.abs(F.col("score") - F.col("s2")) > 1e-9).count()
