@@ -75,14 +75,29 @@ def first_returns(members: DataFrame, days: DataFrame, horizons: Sequence[int] =
             .agg(F.min("first_day").alias("ret_day")))
 
 
+def daily_returns(members: DataFrame, days: DataFrame, horizons: Sequence[int] = HORIZONS,
+                  by: Sequence[str] = ()) -> DataFrame:
+    """``(by..., horizon, cohort, ds, new_returns)``: members first back on each day of the window.
+
+    Rates and curves are both sums of these counts, so a dashboard that
+    needs both runs the members-to-activity join once.
+    """
+    return (first_returns(members, days, horizons, by)
+            .groupBy(*by, "horizon", "cohort", F.col("ret_day").alias("ds"))
+            .agg(F.count(F.lit(1)).alias("new_returns")))
+
+
 def retention_rates(members: DataFrame, days: DataFrame, horizons: Sequence[int] = HORIZONS,
-                    by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., horizon, cohort, cohort_size, retained, rate)`` for every cohort with members."""
+                    by: Sequence[str] = (), daily: DataFrame | None = None) -> DataFrame:
+    """``(by..., horizon, cohort, cohort_size, retained, rate)`` for every cohort with members.
+
+    ``daily`` may pass in ``daily_returns`` already built from the same inputs.
+    """
     sizes = cohort_sizes(members, by)
     hs = F.array(*[F.lit(h) for h in sorted(horizons)])
     grid = sizes.select(*by, "cohort", "cohort_size", F.explode(hs).alias("horizon"))
-    retained = (first_returns(members, days, horizons, by)
-                .groupBy(*by, "horizon", "cohort").agg(F.count(F.lit(1)).alias("retained")))
+    daily = daily if daily is not None else daily_returns(members, days, horizons, by)
+    retained = daily.groupBy(*by, "horizon", "cohort").agg(F.sum("new_returns").alias("retained"))
     return (grid.join(retained, [*by, "horizon", "cohort"], "left")
             .fillna(0, ["retained"])
             .select(*by, F.col("horizon").cast("int").alias("horizon"), "cohort",
@@ -106,11 +121,9 @@ def retention_targets(rates: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def retention_curve(members: DataFrame, days: DataFrame, horizons: Sequence[int] = HORIZONS,
-                    by: Sequence[str] = (), as_of=None) -> DataFrame:
+                    by: Sequence[str] = (), as_of=None, daily: DataFrame | None = None) -> DataFrame:
     """``(by..., horizon, cohort, ds, retained)`` for every window day (up to ``as_of``)."""
-    returns = first_returns(members, days, horizons, by)
-    daily = (returns.groupBy(*by, "horizon", "cohort", F.col("ret_day").alias("ds"))
-             .agg(F.count(F.lit(1)).alias("new_returns")))
+    daily = daily if daily is not None else daily_returns(members, days, horizons, by)
     hs = F.array(*[F.lit(h) for h in sorted(horizons)])
     windows = (cohort_sizes(members, by)
                .select(*by, "cohort", F.explode(hs).alias("horizon")))
@@ -136,18 +149,39 @@ def retention_progress(members: DataFrame, days: DataFrame, horizons: Sequence[i
     after ``as_of`` get no row. ``pace`` spreads the target evenly over the
     window; ``completion_pct`` is retained against the target, half up to two
     decimals, 0 when the target is 0.
+
+    One pass over the members-to-activity join: a cohort's rate is the last
+    (largest) value of its cumulative curve, and the previous calendar
+    month's rate is read with a range window over a month index, so a month
+    without a cohort gives rate 0 instead of bridging to an older cohort.
     """
-    targets = retention_targets(retention_rates(members, days, horizons, by), by)
-    curve = retention_curve(members, days, horizons, by, as_of)
+    daily = daily_returns(members, days, horizons, by)
+    hs = F.array(*[F.lit(h) for h in sorted(horizons)])
     start, end = _window(F.col("horizon"))
-    n_days = F.datediff(end, start) + 1
-    day_i = F.datediff(F.col("ds"), start) + 1
-    return (curve.join(targets.select(*by, "horizon", "cohort", "cohort_size", "target"),
-                       [*by, "horizon", "cohort"])
-            .select(*by, "horizon", "cohort", "ds", "cohort_size", "retained",
-                    F.col("target").cast("long").alias("target"),
-                    linear_pace(F.col("target"), n_days, day_i).alias("pace"),
-                    pct_half_up(F.col("retained"), F.col("target")).alias("completion_pct")))
+    windows = (cohort_sizes(members, by)
+               .select(*by, "cohort", "cohort_size", F.explode(hs).alias("horizon"))
+               .select(*by, "horizon", "cohort", "cohort_size", start.alias("w_start"), end.alias("w_end")))
+    last = F.col("w_end") if as_of is None else F.least("w_end", F.lit(as_of).cast("date"))
+    windows = windows.withColumn("_last", last)
+    spine = day_spine(windows, "w_start", "_last", keep=(*by, "horizon", "cohort", "cohort_size", "w_start", "w_end"))
+    per_cohort = Window.partitionBy(*by, "horizon", "cohort")
+    running = per_cohort.orderBy("ds").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    month_index = F.year("cohort") * 12 + F.month("cohort")
+    previous_month = Window.partitionBy(*by, "horizon").orderBy("_month").rangeBetween(-1, -1)
+    curve = (spine.join(daily, [*by, "horizon", "cohort", "ds"], "left")
+             .fillna(0, ["new_returns"])
+             .withColumn("retained", F.sum("new_returns").over(running).cast("long"))
+             .withColumn("_rate", F.max("retained").over(per_cohort) / F.col("cohort_size"))
+             .withColumn("_month", month_index)
+             .withColumn("_prev_rate", F.coalesce(F.max("_rate").over(previous_month), F.lit(0.0)))
+             .withColumn("target", half_even(F.col("cohort_size").cast("double") * F.col("_prev_rate"))))
+    n_days = F.datediff("w_end", "w_start") + 1
+    day_i = F.datediff(F.col("ds"), F.col("w_start")) + 1
+    return curve.select(*by, F.col("horizon").cast("int").alias("horizon"), "cohort", "ds",
+                        F.col("cohort_size").cast("long").alias("cohort_size"), "retained",
+                        F.col("target").cast("long").alias("target"),
+                        linear_pace(F.col("target"), n_days, day_i).alias("pace"),
+                        pct_half_up(F.col("retained"), F.col("target")).alias("completion_pct"))
 
 
 def pace_lines(targets: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def dau_forecast_refresh(spark: SparkSession, data_dir: str, start: str = SERIES
 
     Forecasts are stored keyed by segment and day; only days after a
     segment's last stored day are computed into the store (appended), so a
-    rerun adds nothing. The comma-separated digest of flagged days is
-    rewritten for the months that received new days. Returns every stored
+    rerun adds nothing. The comma-separated digests of flagged days of all
+    segments are rewritten for the months that received new days. Returns every stored
     forecast with ``flagged`` (``y - yhat < 0``).
     """
     store = store or new_run_dir(spark, "dau_forecasts")
@@ -82,12 +82,13 @@ def dau_forecast_refresh(spark: SparkSession, data_dir: str, start: str = SERIES
     new = fresh if stored is None else fc.new_days_only(stored.select(*KEYS, "ds"), fresh, KEYS)
     new = new.withColumn("month", month_start("ds"))
     all_rows = append_rows(new, path)
-    touched = new.select(*KEYS, "month").distinct()
-    flags = fc.drops(all_rows.join(touched, [*KEYS, "month"], "left_semi"), "yhat", KEYS)
+    touched = new.select("month").distinct()
+    flags = fc.drops(all_rows.join(touched, "month", "left_semi"), "yhat", KEYS)
     digest = fc.digest(flags, KEYS)
-    replace_partitions(digest.join(touched, [*KEYS, "month"], "right")
-                       .select(*KEYS, "month", "days", F.coalesce("flagged_days", F.lit(0)).alias("flagged_days")),
-                       f"{store}/digest", [*KEYS, "month"], cluster=True)
+    # Every segment's digest of each month that received days is rewritten,
+    # so a month folder always holds the digests of all segments.
+    replace_partitions(digest.select(*KEYS, "days", "flagged_days", "month"), f"{store}/digest", ["month"],
+                       cluster=True)
     return all_rows.select(act.branch_column(), "ds", "y", "yhat", "yhat_lower", "yhat_upper",
                            (F.col("y") - F.col("yhat") < 0).alias("flagged"))
 
