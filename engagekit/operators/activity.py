@@ -168,22 +168,30 @@ def segment_progress(days: DataFrame, profiles: DataFrame, start, as_of) -> Data
     One row per segment (total and every branch) and every day from ``start``
     to ``as_of``: ``dau``, ``mtd``, ``target`` (previous month's MAU of the
     segment), ``pace`` (line from 0 to the target) and ``completion_pct``.
-    ``days`` must already be cut at ``as_of``.
+    ``days`` must already be cut at ``as_of`` and reach back to the month
+    before ``start``.
+
+    The log is read once: each user-day is flagged when it is the user's
+    first active day of the month, one aggregation per segment and day gives
+    both DAU and new users, a running sum gives month-to-date users and a
+    range window over the month index sums the previous month's new users,
+    which is that month's MAU.
     """
     seg_days = branch_user_days(days, profiles)
-    dau = daily_active_users(seg_days, SEGMENT_KEYS)
-    new = new_in_month_by_day(seg_days, SEGMENT_KEYS)
-    targets = previous_month_totals(monthly_active_users(seg_days, SEGMENT_KEYS), SEGMENT_KEYS)
+    first_of_month = (Window.partitionBy(*SEGMENT_KEYS, "id", month_start("app_date"))
+                      .orderBy("app_date"))
+    daily = (seg_days.withColumn("_first", (F.row_number().over(first_of_month) == 1).cast("int"))
+             .groupBy(*SEGMENT_KEYS, F.col("app_date").alias("ds"))
+             .agg(F.count(F.lit(1)).alias("dau"), F.sum("_first").alias("new_users")))
+    first_month = month_start(F.lit(start).cast("date"))
     bounds = segments(profiles).select(
-        *SEGMENT_KEYS,
-        month_start(F.lit(start).cast("date")).alias("lo"),
-        F.lit(as_of).cast("date").alias("hi"))
+        *SEGMENT_KEYS, F.add_months(first_month, -1).alias("lo"), F.lit(as_of).cast("date").alias("hi"))
     spine = day_spine(bounds, "lo", "hi", keep=tuple(SEGMENT_KEYS))
-    series = (spine.join(dau, SEGMENT_KEYS + ["ds"], "left")
-              .join(new, SEGMENT_KEYS + ["ds"], "left")
-              .withColumn("month", month_start("ds"))
-              .join(targets, SEGMENT_KEYS + ["month"], "left")
-              .fillna(0, ["dau", "new_users", "target"]))
+    previous_month = (Window.partitionBy(*SEGMENT_KEYS).orderBy("_month").rangeBetween(-1, -1))
+    series = (spine.join(daily, SEGMENT_KEYS + ["ds"], "left")
+              .fillna(0, ["dau", "new_users"])
+              .withColumn("_month", F.year("ds") * 12 + F.month("ds"))
+              .withColumn("target", F.coalesce(F.sum("new_users").over(previous_month), F.lit(0))))
     series = running_month_total(series, "new_users", "mtd", SEGMENT_KEYS)
     return (series.where(F.col("ds") >= F.lit(start).cast("date"))
             .select(branch_column(), "is_total", "ds",

@@ -25,7 +25,8 @@ def segment_series(spark: SparkSession, data_dir: str, start: str = SERIES_START
     t = Tables(spark, data_dir)
     days = act.user_days(t.activity)
     dau = act.daily_active_users(act.branch_user_days(days, t.user_profiles), KEYS)
-    return fc.dense_series(dau, act.segments(t.user_profiles), start, by=KEYS)
+    last_day = t.activity.agg(F.max("app_date")).scalar()
+    return fc.dense_series(dau, act.segments(t.user_profiles), start, end_col=last_day, by=KEYS)
 
 
 def _report(forecasts: DataFrame) -> DataFrame:
