@@ -72,13 +72,20 @@ def group_quotas(plan: DataFrame, tags: DataFrame) -> DataFrame:
     run with nobody yet assigned can fill.
     """
     sizes = audience_sizes(plan, tags)
+    op_sizes = plan_tags(plan).join(sizes, "tag_id", "left").select("operation_id", "audience_size")
+    return quota_table(plan, op_sizes)
+
+
+def quota_table(plan: DataFrame, op_sizes: DataFrame) -> DataFrame:
+    """Quotas and fresh sizes of the plan's groups from ``(operation_id, audience_size)``."""
     earlier = (Window.partitionBy("operation_id").orderBy("group_seq")
                .rowsBetween(Window.unboundedPreceding, -1))
-    q = (plan.join(sizes, "tag_id", "left").fillna(0, ["audience_size"])
+    q = (plan.join(op_sizes, "operation_id", "left").fillna(0, ["audience_size"])
          .withColumn("quota", _quota(F.col("audience_size"), F.col("percent"))))
     before = F.coalesce(F.sum("quota").over(earlier), F.lit(0))
     return q.select(
-        "operation_id", "group_seq", "group_name", "audience_size", "quota",
+        "operation_id", "group_seq", "group_name", F.col("audience_size").cast("long").alias("audience_size"),
+        "quota",
         F.least(F.col("quota"), F.greatest(F.lit(0), F.col("audience_size") - before)).cast("long").alias("fresh_size"))
 
 
@@ -87,39 +94,50 @@ def _quota(n: F.Column, percent: F.Column) -> F.Column:
     return F.ceil(exact).cast("long")
 
 
-def seeded_rank(users: DataFrame, seed: int, key: str = "operation_id") -> DataFrame:
-    """Add ``rank`` (1, 2, ...) within each ``key``, in a seeded random order.
+def with_seeded_hash(users: DataFrame, seed: int, key: str = "operation_id") -> DataFrame:
+    """Add the seeded 64-bit order ``_h`` and its 12-bit prefix bucket ``_bucket``."""
+    h = F.xxhash64(F.lit(seed), F.col(key), F.col("id"))
+    return users.withColumn("_h", h).withColumn("_bucket", F.shiftright("_h", 64 - BUCKET_BITS))
 
-    The order is that of ``xxhash64(seed, key, id)`` (ties broken by id), the
-    same whatever the partitioning. Ranking runs per hash-prefix bucket, so no
-    task holds more than about 1/4096 of a campaign's audience.
+
+def bucket_counts(hashed: DataFrame, key: str = "operation_id") -> DataFrame:
+    """``(key, _bucket, _n)``: users per hash bucket."""
+    return hashed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+
+
+def rank_by_hash(hashed: DataFrame, counts: DataFrame, key: str = "operation_id") -> DataFrame:
+    """Add ``rank`` (1, 2, ...) within ``key`` in hash order, from bucket offsets and in-bucket ranks.
+
+    The offsets table has at most 4096 rows per key value and is broadcast,
+    so a key holding most of the users is never joined in one task.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key), F.col("id"))
-    hashed = users.withColumn("_h", h).withColumn("_bucket", F.shiftright("_h", 64 - BUCKET_BITS))
-    counts = hashed.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(key).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(key, "_bucket").orderBy("_h", "id")
-    # At most 4096 offset rows per key value: broadcast, so a key holding most
-    # of the users is never shuffled into one join task.
     return (hashed.join(F.broadcast(offsets), [key, "_bucket"])
             .withColumn("rank", F.col("_offset") + F.row_number().over(within))
             .drop("_h", "_bucket", "_offset"))
 
 
-def draw_plan(plan: DataFrame, tags: DataFrame, groups: DataFrame) -> DataFrame:
+def seeded_rank(users: DataFrame, seed: int, key: str = "operation_id") -> DataFrame:
+    """Add ``rank`` (1, 2, ...) within each ``key``, in a seeded random order.
+
+    The order is that of ``xxhash64(seed, key, id)`` (ties broken by id), the
+    same whatever the partitioning. Ranking runs per hash-prefix bucket, so no
+    task holds more than about 1/4096 of a key's users.
+    """
+    hashed = with_seeded_hash(users, seed, key)
+    return rank_by_hash(hashed, bucket_counts(hashed, key), key)
+
+
+def draw_ranges(quotas: DataFrame, existing: DataFrame, remaining: DataFrame) -> DataFrame:
     """Per planned group, the rank range ``(lo, hi]`` of unassigned users it takes.
 
     A group wants its quota less the members it already has (not below 0);
     groups take their wants in ``group_seq`` order until the unassigned
     audience runs out.
     """
-    quotas = group_quotas(plan, tags)
-    existing = (group_members(groups).groupBy("operation_id", "group_name")
-                .agg(F.count(F.lit(1)).alias("existing")))
-    remaining = (unassigned_audience(plan, tags, groups).groupBy("operation_id")
-                 .agg(F.count(F.lit(1)).alias("remaining")))
     upto = (Window.partitionBy("operation_id").orderBy("group_seq")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     wants = (quotas.join(existing, ["operation_id", "group_name"], "left")
@@ -133,14 +151,30 @@ def draw_plan(plan: DataFrame, tags: DataFrame, groups: DataFrame) -> DataFrame:
         F.least(F.col("_cum"), F.col("remaining")).alias("hi"))
 
 
-def assign_groups(plan: DataFrame, tags: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
+def assign_groups(plan: DataFrame, tags: DataFrame, groups: DataFrame, seed: int,
+                  materialize: bool = True) -> DataFrame:
     """``(operation_id, group_name, id)``: new members drawn for every planned group.
 
     Exact sizes, disjoint within a campaign, never re-drawing a user already
     placed, and the same rows for the same seed and inputs.
+
+    The audience is read once: every audience member is flagged as placed or
+    free and hashed, and with ``materialize`` that pool is checkpointed to the
+    session's checkpoint folder, so audience sizes, bucket counts and ranks
+    all read the stored copy instead of recomputing the audience.
     """
-    ranges = draw_plan(plan, tags, groups).where(F.col("hi") > F.col("lo"))
-    ranked = seeded_rank(unassigned_audience(plan, tags, groups), seed)
+    placed = assigned_users(groups).withColumn("_placed", F.lit(True))
+    pool = with_seeded_hash(operation_audiences(plan, tags).join(placed, ["operation_id", "id"], "left"), seed)
+    if materialize:
+        pool = pool.checkpoint()
+    op_sizes = pool.groupBy("operation_id").agg(F.count(F.lit(1)).alias("audience_size"))
+    free = pool.where(F.col("_placed").isNull()).drop("_placed")
+    counts = bucket_counts(free)
+    remaining = counts.groupBy("operation_id").agg(F.sum("_n").alias("remaining"))
+    existing = (group_members(groups).groupBy("operation_id", "group_name")
+                .agg(F.count(F.lit(1)).alias("existing")))
+    ranges = draw_ranges(quota_table(plan, op_sizes), existing, remaining).where(F.col("hi") > F.col("lo"))
+    ranked = rank_by_hash(free, counts)
     # One range per planned group: a configuration-sized table, broadcast so a
     # campaign holding most of the audience is not joined in one task.
     joined = ranked.join(F.broadcast(ranges.select("operation_id", "group_name", "lo", "hi")), "operation_id")
