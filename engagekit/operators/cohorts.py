@@ -225,18 +225,28 @@ def activated_registrations(tags: DataFrame, activity: DataFrame, start: str, en
 
 
 def monthly_kpis(days: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per active month: MAU, new users, last month's new users and how many came back."""
-    months = first_seen_in_month(days).select("id", "month")
-    mau = months.groupBy("month").agg(F.count(F.lit(1)).alias("mau"))
+    """One row per active month: MAU, new users, last month's new users and how many came back.
+
+    The user-months of the log are read once: each is flagged when the user
+    registered the month before, so one aggregation gives both MAU and the
+    returners. Last month's registrations come from a range window over the
+    month index, which leaves 0 for a month without registrations.
+    """
+    months = days.select("id", month_start("app_date").alias("month")).distinct()
+    came_back = members.select("id", F.add_months("cohort", 1).alias("month"), F.lit(1).alias("_new_last_month"))
+    active = (months.join(came_back, ["id", "month"], "left")
+              .groupBy("month").agg(F.count(F.lit(1)).alias("mau"), F.count("_new_last_month").alias("returned")))
     new = cohort_sizes(members).select(F.col("cohort").alias("month"), F.col("cohort_size").alias("new_users"))
-    prev_new = new.select(F.add_months("month", 1).alias("month"), F.col("new_users").alias("prev_new_users"))
-    returned = (members.select(F.add_months("cohort", 1).alias("month"), "id")
-                .join(months, ["month", "id"])
-                .groupBy("month").agg(F.count(F.lit(1)).alias("returned")))
-    return (mau.join(new, "month", "left").join(prev_new, "month", "left").join(returned, "month", "left")
-            .fillna(0, ["new_users", "prev_new_users", "returned"])
+    both = (active.unionByName(new, allowMissingColumns=True)
+            .groupBy("month").agg(F.max("mau").alias("mau"), F.max("returned").alias("returned"),
+                                  F.max("new_users").alias("new_users")))
+    # One row per calendar month here, so an unpartitioned window stays small.
+    previous_month = Window.orderBy("_m").rangeBetween(-1, -1)
+    return (both.withColumn("_m", F.year("month") * 12 + F.month("month"))
+            .withColumn("prev_new_users", F.coalesce(F.max("new_users").over(previous_month), F.lit(0)))
+            .where(F.col("mau").isNotNull())
             .select("month", F.col("mau").cast("long").alias("mau"),
-                    F.col("new_users").cast("long").alias("new_users"),
+                    F.coalesce("new_users", F.lit(0)).cast("long").alias("new_users"),
                     F.col("prev_new_users").cast("long").alias("prev_new_users"),
                     F.col("returned").cast("long").alias("returned"),
                     F.when(F.col("prev_new_users") > 0,
