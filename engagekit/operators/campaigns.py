@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.session import shared_dir
+
 CONTROL_GROUP = "对照组"  # name of the control group in campaign plans
 NO_USER = 0  # placeholder member written for groups that received nobody
 BUCKET_BITS = 12
@@ -166,6 +168,7 @@ def assign_groups(plan: DataFrame, tags: DataFrame, groups: DataFrame, seed: int
     placed = assigned_users(groups).withColumn("_placed", F.lit(True))
     pool = with_seeded_hash(operation_audiences(plan, tags).join(placed, ["operation_id", "id"], "left"), seed)
     if materialize:
+        shared_dir(pool.sparkSession)
         pool = pool.checkpoint()
     op_sizes = pool.groupBy("operation_id").agg(F.count(F.lit(1)).alias("audience_size"))
     free = pool.where(F.col("_placed").isNull()).drop("_placed")

@@ -3,12 +3,15 @@
 Jobs write their persistent tables and streaming checkpoints under one shared
 folder that every executor can reach. The folder comes from the session: the
 Spark setting ``spark.checkpoint.dir`` (what a cluster names as its shared
-checkpoint folder), else the SparkContext's checkpoint directory. The library
-never invents a machine-local folder.
+checkpoint folder), else the SparkContext's checkpoint directory. Only a
+session with a local master (where one machine's disk is all there is) that
+names no folder gets a fresh scratch folder as its checkpoint directory; on a
+cluster a missing setting is an error, never a machine-local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +26,9 @@ def shared_dir(spark: SparkSession) -> str:
         value = spark.sparkContext.getConf().get(SHARED_DIR_KEY, None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
+    if not value and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="engagekit-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             f"No shared folder: set {SHARED_DIR_KEY} (or SparkContext.setCheckpointDir) "
