@@ -58,3 +58,22 @@ def day_spine(bounds: DataFrame, start: str, end: str, name: str = "ds",
     s, e = F.col(start), F.col(end)
     days = F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))
     return bounds.select(*keep, F.explode(days).alias(name))
+
+
+def months_between_starts(start: str | Column, end: str | Column) -> Column:
+    """Whole calendar months from the month of ``start`` to the month of ``end``."""
+    a, b = month_start(start), month_start(end)
+    return ((F.year(b) - F.year(a)) * 12 + F.month(b) - F.month(a)).cast("int")
+
+
+def anchored_cohort(begin: str | Column, as_of: str | Column, horizon: int | Column) -> Column:
+    """The cohort a dashboard started on ``begin`` shows on ``as_of`` for a horizon.
+
+    The display month ``M`` steps back from ``as_of``'s month by the calendar
+    months elapsed since ``begin`` modulo the horizon, so a cohort stays on
+    screen for its whole H-month window; the cohort is the month before ``M``.
+    """
+    h = F.lit(horizon) if isinstance(horizon, int) else horizon
+    elapsed = months_between_starts(begin, as_of)
+    display = F.add_months(month_start(as_of), -F.pmod(elapsed, h))
+    return F.add_months(display, -1)

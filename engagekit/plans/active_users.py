@@ -36,6 +36,12 @@ def pace_from_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.mau_pace_from_zero(act.user_days(Tables(spark, data_dir).activity))
 
 
+def active_days(spark: SparkSession, data_dir: str, start: str = SERIES_START,
+                end: str = "2022-06-30") -> DataFrame:
+    """``(ds)``: the dates in ``[start, end]`` with at least one active user."""
+    return act.active_days(act.user_days(Tables(spark, data_dir).activity), start, end)
+
+
 def activity_user_days(spark: SparkSession, data_dir: str, store: str | None = None,
                        files_per_month: int = 4) -> DataFrame:
     """Roll the log up to user-days and store them partitioned by month.
@@ -198,3 +204,7 @@ SELECT ds, mtd::BIGINT AS mtd, target::BIGINT AS target,
        CASE WHEN target = 0 THEN 0.0 ELSE ((20000 * mtd + target) // (2 * target)) / 100.0 END AS completion_pct
 FROM t
 """
+
+ACTIVE_DAYS_SQL = """
+SELECT DISTINCT app_date AS ds FROM activity WHERE app_date BETWEEN DATE '2021-01-01' AND DATE '2022-06-30'
+"""

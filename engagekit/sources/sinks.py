@@ -67,3 +67,13 @@ def append_rows(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) ->
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
     return read_back(df, path)
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a small series as CSV with a header row, replacing the folder at ``path``."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read CSV files with a header row and a declared schema (no inference)."""
+    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
