@@ -75,7 +75,7 @@ def activity_intake(spark: SparkSession, data_dir: str, store: str | None = None
 
 
 def registration_tag_validation(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Check every registration tag; write invalid ones to a quarantine table; return all with verdicts."""
+    """Check every registration tag; write invalid ones to a quarantine table; return every row with its check."""
     store = store or new_run_dir(spark, "registration_tags")
     tags = spark.read.schema(schemas.USER_TAGS).parquet(table_path(data_dir, "user_tags"))
     checked = save_table(coh.registration_dates(tags), f"{store}/registration_dates")
