@@ -77,3 +77,14 @@ def test_increment_keeps_stored_rows(spark):
     got = {(r.branch, r.ds.day): r.yhat for r in out.collect()}
     assert got == {(None, 1): 9.0, (None, 2): 1.0, ("b", 2): 9.0, ("b", 3): 1.0, ("c", 1): 1.0}
     assert extend_forecasts(out, fresh).count() == out.count()
+
+
+def test_seasonal_has_no_look_ahead(spark):
+    values = [100 + (20 if i % 7 == 5 else 0) + i // 10 for i in range(70)]
+    changed = list(values)
+    changed[50] = 3
+    a = {r.ds: r.yhat for r in fc.seasonal_forecast(_series(spark, values)).collect()}
+    b = {r.ds: r.yhat for r in fc.seasonal_forecast(_series(spark, changed)).collect()}
+    cut = d("2021-01-01") + dt.timedelta(days=50)
+    assert all(abs(a[k] - b[k]) < 1e-9 for k in a if k <= cut)
+    assert any(abs(a[k] - b[k]) > 1e-6 for k in a if k > cut)
