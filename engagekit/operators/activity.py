@@ -33,18 +33,26 @@ def distinct_events(activity: DataFrame) -> DataFrame:
     return activity.select(*EVENT_COLUMNS).distinct()
 
 
-def user_day_rollup(activity: DataFrame) -> DataFrame:
+def user_day_rollup(activity: DataFrame, layout: Sequence[F.Column] | None = None) -> DataFrame:
     """One row per user-day: distinct events, distinct non-null codes, first event time.
 
     The rows are deduplicated on all five columns (the shuffle is keyed by the
     whole row, so a heavy user spreads over all tasks), then rolled up to
-    ``(id, app_date, event_code)`` and ``(id, app_date)`` with map-side
-    partial aggregation at each step.
+    ``(id, app_date, event_code)`` with map-side partial aggregation and to
+    ``(id, app_date)``. ``layout`` columns (functions of id and day, such as a
+    storage month and file bucket) are added and the last roll-up runs on a
+    shuffle by them, so it also serves as the write layout.
     """
     per_code = (distinct_events(activity)
                 .groupBy("id", "app_date", "event_code")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first_ts")))
-    return (per_code.groupBy("id", "app_date")
+    keys: list = ["id", "app_date"]
+    if layout:
+        per_code = per_code.select("*", *layout)
+        extra = per_code.columns[-len(layout):]
+        per_code = per_code.repartition(*extra)
+        keys = [*extra, *keys]
+    return (per_code.groupBy(*keys)
             .agg(F.sum("n").alias("events"),
                  F.count("event_code").alias("codes"),
                  F.min("first_ts").alias("first_event_ts")))

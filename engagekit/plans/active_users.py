@@ -52,11 +52,10 @@ def activity_user_days(spark: SparkSession, data_dir: str, store: str | None = N
     stored roll-up.
     """
     store = store or new_run_dir(spark, "activity_user_days")
-    rollup = act.user_day_rollup(Tables(spark, data_dir).activity)
-    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_month))
-    laid_out = (rollup.withColumn("month", month_start("app_date")).withColumn("_file", bucket)
-                .repartition("month", "_file").drop("_file"))
-    stored = replace_partitions(laid_out, store, ["month"])
+    layout = [month_start("app_date").alias("month"),
+              F.pmod(F.xxhash64("id"), F.lit(files_per_month)).alias("_file")]
+    rollup = act.user_day_rollup(Tables(spark, data_dir).activity, layout).drop("_file")
+    stored = replace_partitions(rollup, store, ["month"])
     return stored.select("id", "app_date", "events", "codes", "first_event_ts")
 
 
