@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.llm import corpus, mixing, near_duplicates, quality
+from engagekit.llm import contamination, corpus, line_templates, mixing, near_duplicates, quality
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -18,7 +18,32 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(model.score(F.col("text")) >= quality.GOOD)
 
 
-STAGES = [("quality", good_texts)]
+def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without repeated lines; those of which nothing is left go."""
+    cleaned = line_templates.drop_repeated_lines(docs).where("n_dropped = 0 OR text != ''")
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    return cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The first document of each group of near copies."""
+    copies = near_duplicates.group_near_duplicates(docs).where("NOT kept").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+
+
+def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark passage."""
+    searched = contamination.find_leaks(docs, corpus.read(spark, data_dir, "benchmark"))
+    return searched.where(F.size("leaks") == 0).select(docs.columns)
+
+
+def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents of the training mix, each with its number of ``copies``."""
+    return mixing.mix_sources(docs).where("copies > 0")
+
+
+STAGES = [("quality", good_texts), ("lines", without_boilerplate), ("near_duplicates", one_of_each),
+          ("contamination", unseen_benchmarks), ("mixing", mixed)]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

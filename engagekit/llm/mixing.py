@@ -78,26 +78,28 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 max_repeats: int = 2, seed: int = 7) -> DataFrame:
-    """How many words of each document the mix takes.
+    """``docs`` with what the mix takes of each document.
 
-    Returns ``doc_id, size, source_size, target, copies, taken``, a row for
-    each row of ``docs``: ``copies`` is how often the document appears in the
-    mix (0 to ``max_repeats``) and ``taken`` the words that makes. Null texts
-    have size 0; a null source is a source of its own; rows that repeat a
-    ``doc_id`` are taken or left together. An empty table gives no rows.
+    Adds ``size, source_size, target, copies, taken``: ``copies`` is how often
+    the document appears in the mix (0 to ``max_repeats``) and ``taken`` the
+    words that makes. All rows stay. Null texts have size 0; a null source is a
+    source of its own; rows that repeat a ``doc_id`` are taken or left together.
     """
     bits = LEVEL_BITS * LEVELS
-    sized = corpus.saved(
-        docs.select("doc_id", "source", corpus.word_count(F.col("text")).alias("size"),
-                    F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - bits).alias("hash")), "sizes")
+    size = corpus.word_count(F.col("text")).alias("size")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 64 - bits)
+    sized = corpus.saved(docs.select("source", size, place.alias("hash")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = corpus.saved(_thresholds(sized, source_targets(sources, weights, share, max_repeats)), "thresholds")
-    copies = F.col("copies") + (F.col("hash") < F.col("threshold")).cast("long")
-    return (sized.alias("d").join(plan.alias("t"), _same_source("d", "t"))
-            .select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    copies = F.col("t.copies") + (place < F.col("t.threshold")).cast("long")
+    added = ("size", "source_size", "target", "copies", "taken")
+    kept = [F.col(f"d.{c}") for c in docs.columns if c not in added]
+    return (docs.alias("d").join(plan.alias("t"), _same_source("d", "t"))
+            .select(*kept, size, "t.source_size", "t.target", copies.alias("copies"))
             .withColumn("taken", F.col("copies") * F.col("size")))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents of ``data_dir``: sources weigh 3, 1, 2 in turn and give 150% of all words."""
-    return mix_sources(corpus.read(spark, data_dir, "documents"))
+    docs = corpus.read(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
