@@ -21,8 +21,9 @@ from engagekit.llm.components import components
 #: 24 bands of two permutations, four values each: two sets that share 80% are missed with odds of 1 to 100,000.
 BANDS = 24
 PER_BAND = 2
-#: Orders in which a bucket's centre is chosen; different bands use different ones.
-ORDERS = 6
+#: Members of a bucket up to which all of them are compared, and versions that members of larger ones meet.
+SMALL_BUCKET = 32
+SLOTS = 8
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -107,6 +108,30 @@ def _fits(left: str, right: str, percent: int):
     return F.least(left, right) * 100 >= F.greatest(left, right) * percent
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
+
+
+def _left_apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that are in different ``groups`` so far.
+
+    In a small bucket every such pair counts. In a larger one, which holds many
+    versions of one text, each member is compared with the commonest version in
+    each of a few slots; members that are close to each other and far from
+    these also meet in the small buckets of the bands that they alone agree on.
+    """
+    named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    split = (named.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low != high").select("band", "value"))
+    apart = corpus.saved(named.join(split, ["band", "value"]), "apart")
+    fields = F.struct("agreed", "doc", "n", "component").alias("other")
+    every = apart.where(F.col("size") <= SMALL_BUCKET).select("band", "value", fields)
+    common = (apart.where(F.col("size") > SMALL_BUCKET).groupBy("band", "value", F.xxhash64("doc") % SLOTS)
+              .agg(F.max(fields).alias("other")).select("band", "value", "other"))
+    pairs = apart.join(every.unionByName(common), ["band", "value"]).where((F.col("component") != F.col("other.component")) & _fits("n", "other.n", percent))
+    return _ordered(pairs.select("doc", F.col("other.doc").alias("b")))
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
@@ -119,25 +144,20 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     sign = _signatures(words)("text")
     signed = corpus.saved(docs.select("doc_id", sign.alias("s")).select("doc_id", "s.*"), "signatures")
     classes = signed.where("n > 0").groupBy("n", "print").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-    members = corpus.saved(classes.select("n", F.col("first.doc_id").alias("doc"), F.posexplode("first.bands").alias("band", "value")), "bands")
-    order = F.xxhash64("doc", F.col("band") % ORDERS)
-    centres = (members.groupBy("band", "value").agg(F.min(F.struct(order.alias("order"), "doc", "n")).alias("centre"), F.count("*").alias("size"))
-               .where("size > 1").select("band", "value", F.col("centre.doc").alias("b"), F.col("centre.n").alias("m")))
+    members = classes.select("n", F.col("first.doc_id").alias("doc"), F.posexplode("first.bands").alias("band", "value"))
+    shared = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
+    members = corpus.saved(members.join(shared, ["band", "value"]), "buckets")
+
+    # The text that the others were copied from agrees with most of them: each bucket is compared with that one.
+    members = corpus.saved(members.join(members.groupBy("doc").agg(F.sum("size").alias("agreed")), "doc"), "members")
+    centres = (members.groupBy("band", "value").agg(F.max(F.struct("agreed", "doc", "n")).alias("centre"))
+               .select("band", "value", F.col("centre.doc").alias("b"), F.col("centre.n").alias("m")))
     pairs = members.join(centres, ["band", "value"]).where((F.col("doc") != F.col("b")) & _fits("n", "m", percent))
-    links = corpus.saved(_confirmed(pairs.select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct(), docs, words, percent), "links")
+    links = corpus.saved(_confirmed(_ordered(pairs), docs, words, percent), "links")
+    groups = components(links)
+    links = links.unionByName(_confirmed(_left_apart(members, groups, percent), docs, words, percent))
     groups = corpus.saved(components(links), "groups")
 
-    # Members of a bucket that its centre did not bring together are compared with each other.
-    named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    split = (named.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band", "value"))
-    apart = corpus.saved(named.join(split, ["band", "value"]), "apart")
-    other = apart.select("band", "value", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    pairs = (apart.join(other, ["band", "value"]).where((F.col("component") < F.col("other")) & _fits("n", "m", percent))
-             .select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct())
-    more = _confirmed(pairs, docs, words, percent)
-    groups = corpus.saved(components(links.unionByName(more)), "groups")
-
     first = classes.select("n", "print", F.col("first.doc_id").alias("node"))
     named = first.join(groups, "node", "left").select("n", "print", F.coalesce("component", "node").alias("component"))
     return (signed.join(named, ["n", "print"], "left")
