@@ -23,25 +23,40 @@ INDEX_BYTES = 1 << 20
 
 
 class RunLengthIndex:
-    """Run-compressed Burrows-Wheeler transform of ``data`` (a number for each byte), suffixes told apart by ``depth`` bytes."""
-
-    def __init__(self, data: np.ndarray, depth: int):
-        rank, reach = data, 1
+    """Run-compressed Burrows-Wheeler transform of the strings of ``depth`` bytes at ``places`` of ``data``."""
+
+    def __init__(self, data: np.ndarray, places: np.ndarray, depth: int):
+        bits = np.uint64(int(len(data)).bit_length())
+        reach = min(depth, (64 - int(bits)) // 8)
+        key = np.zeros(len(data), np.uint64)
+        for k in range(reach):
+            key[:len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(8 * (reach - 1 - k))
+        rank = self._ranks(key, bits)
         while reach < depth:
             step = min(reach, depth - reach)
             after = np.zeros(len(rank), np.uint64)
-            after[:len(rank) - step] = rank[step:] + np.uint64(1)
-            pair = (rank << np.uint64(32)) | after
-            rank, reach = np.unique(pair, return_inverse=True)[1].astype(np.uint64), reach + step
-        order = np.argsort(rank, kind="stable")
+            after[:len(rank) - step] = rank[step:]
+            rank, reach = self._ranks((rank << bits) | after, bits), reach + step
+        self.rank = rank.astype(np.int64)
+        order = places[np.argsort(self.rank[places], kind="stable")]
         before = data[order - 1]
         new = np.ones(len(order), bool)
-        new[1:] = (before[1:] != before[:-1]) | (rank[order[1:]] != rank[order[:-1]])
+        new[1:] = (before[1:] != before[:-1]) | (self.rank[order[1:]] != self.rank[order[:-1]])
         heads = np.flatnonzero(new)
-        self.rank = rank.astype(np.int64)
         self.characters, self.starts, self.sampled = before[heads], heads, order[heads]
         self.first_run = np.searchsorted(self.rank[self.sampled], np.arange(self.rank.max(initial=-1) + 1))
 
+    @staticmethod
+    def _ranks(keys: np.ndarray, bits: np.uint64) -> np.ndarray:
+        """Order of each key among the distinct keys; key and place are sorted as one number where they fit."""
+        if 3 * int(bits) > 64:
+            return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+        both = np.sort((keys << bits) | np.arange(len(keys), dtype=np.uint64))
+        keys, place = both >> bits, both & ((np.uint64(1) << bits) - np.uint64(1))
+        ranks = np.zeros(len(keys), np.uint64)
+        ranks[place[1:]] = np.cumsum(keys[1:] != keys[:-1])
+        return ranks
+
     def first_use(self, places: np.ndarray) -> np.ndarray:
         """Where the string of ``depth`` bytes at each of ``places`` begins for the first time."""
         return self.sampled[self.first_run[self.rank[places]]]
@@ -66,14 +81,11 @@ class ByteWindows(Windows):
 
     def _compared(self, pieces):
         _, doc_id, at, n, texts = zip(*pieces)
-        ends = np.cumsum([len(t) + 1 for t in texts])
-        starts = np.append(0, ends[:-1])
-        text = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.uint64)
-        text[ends - 1] = 256 + np.arange(len(ends))  # no string reaches over the end of a piece
-        index = RunLengthIndex(text, self.size)
+        starts = np.cumsum([0, *map(len, texts)])[:-1]
         each = np.repeat(np.arange(len(n)), n)
         step = np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
         places = starts[each] + step
+        index = RunLengthIndex(np.frombuffer(b"".join(texts), np.uint8), places, self.size)
         again = index.first_use(places) < places
         bounds = np.concatenate([np.cumsum(n) - n, [len(each)]])
         for begin, end in zip(*_runs(again)):

@@ -23,7 +23,7 @@ from engagekit.llm import arrays, corpus
 
 #: Differing pieces around one anchor that are indexed together. Windows of more
 #: crowded anchors are compared by their hashes, which needs no common task.
-MOST_PIECES = 256
+MOST_PIECES = 4096
 _PIECE = "key long, context long, doc_id long, at int, n int"
 _CUT = "key long, doc_id long, at int, n int, piece binary"
 _RANGE = "doc_id long, at int, n int"
