@@ -95,17 +95,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     text lends.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = followers(docs).join(docs.groupBy("doc_id").agg(F.max(F.length("text")).alias("n")), "doc_id")
+    # Both joins below take the same rows by the same key, so Spark deals the texts out once.
+    named = docs.where("doc_id IS NOT NULL")
+    order = followers(docs).join(named.groupBy("doc_id").agg(F.max(F.length("text")).alias("n")), "doc_id")
     takers = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), F.floor(F.col("n") / 2).cast("int").alias("half"))
-    lent = (docs.join(takers, "doc_id").select(F.col("taker").alias("doc_id"), F.struct(
+    lent = (named.join(takers, "doc_id").select(F.col("taker").alias("doc_id"), F.struct(
         F.substring("text", F.lit(1), F.col("half")).alias("start"), fingerprint(F.col("text")).alias("anchors")).alias("lent"))
         .groupBy("doc_id").agg(F.min("lent").alias("lent")))
+    paired = named.join(lent, "doc_id").unionByName(docs.where("doc_id IS NULL"), allowMissingColumns=True)
     n = F.length("text")
     half = F.floor(n / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - half), F.substring(F.coalesce("lent.start", F.lit("")), F.lit(1), half))
-    return (docs.join(lent, "doc_id", "left")
-            .select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), fingerprint(F.col("text")).alias("anchors"),
-                    F.coalesce("lent.anchors", F.array().cast("array<long>")).alias("next_anchors"))
+    return (paired.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), fingerprint(F.col("text")).alias("anchors"),
+                          F.coalesce("lent.anchors", F.array().cast("array<long>")).alias("next_anchors"))
             .withColumn("edited_anchors", fingerprint(F.col("edited"))))
 
 
