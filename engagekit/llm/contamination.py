@@ -23,7 +23,7 @@ Q = 8
 #: Edits allowed per character of a passage.
 EDIT_RATE = 0.08
 #: Characters of benchmark text that travel to the tasks at once; more is searched in further passes.
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 _FILTER_BITS = 22
 _IS_TEXT = np.zeros(256, bool)
 _IS_TEXT[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -104,6 +104,10 @@ class PassageIndex:
         each = np.repeat(np.arange(len(at)), times)
         entry = np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times) + self.first[found][each]
         item = self.items[entry]
+        # Most texts share a few common q-grams with every passage: too few in all, whatever their diagonals.
+        seen = np.cumsum(np.diff(rows, prepend=rows[:1]) != 0)[each] * len(self.sizes) + item
+        enough = np.bincount(seen)[seen] >= self.least[item]
+        each, entry, item = each[enough], entry[enough], item[enough]
         diagonal = at[each] - self.places[entry] + int(self.sizes.max())
         width = self.budgets[item] + 1
         for shifted in (0, 1):  # bands of twice the width, half of them shifted by half a band
