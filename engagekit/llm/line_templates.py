@@ -20,12 +20,12 @@ _FIELD = "<*>"
 
 
 def template(line: Column) -> tuple[Column, Column]:
-    """Number of tokens in ``line``, and its path through the tree as a hash."""
+    """Number of tokens (between spaces) in ``line``, and its path through the tree as a hash."""
     fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", _FIELD)).otherwise(line)
-    fixed = F.trim(F.regexp_replace(fixed, r"\s+", " "))
-    tokens = F.when(fixed == "", 0).otherwise(F.length(fixed) - F.length(F.replace(fixed, F.lit(" "))) + 1)
+    fixed = F.trim(fixed)
+    tokens = F.when(fixed == "", 0).otherwise(F.octet_length(fixed) - F.octet_length(F.replace(fixed, F.lit(" "))) + 1)
     branch = F.substring_index(fixed, " ", DEPTH)
-    return tokens, F.xxhash64(tokens, branch, F.substring(fixed, F.length(branch) + 1, F.length(fixed)))
+    return tokens, F.xxhash64(tokens, branch, fixed)
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4) -> DataFrame:
