@@ -22,8 +22,8 @@ from engagekit.llm.components import components
 BANDS = 24
 PER_BAND = 2
 #: Members of a bucket up to which all of them are compared, and versions that members of larger ones meet.
-SMALL_BUCKET = 32
-SLOTS = 8
+SMALL_BUCKET = 16
+SLOTS = 4
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -91,11 +91,8 @@ def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
                      for a, b in zip(left, right)], pa.int64())
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full sets are alike enough."""
-    pairs = corpus.saved(pairs, "pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = corpus.saved(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("doc_id", _sets(words)("text").alias("set")), "sets")
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose full ``sets`` are alike enough."""
     shared = F.col("shared")
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("right")), "b")
@@ -150,12 +147,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # The text that the others were copied from agrees with most of them: each bucket is compared with that one.
     members = corpus.saved(members.join(members.groupBy("doc").agg(F.sum("size").alias("agreed")), "doc"), "members")
+    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
+    sets = corpus.saved(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("doc_id", _sets(words)("text").alias("set")), "sets")
     centres = (members.groupBy("band", "value").agg(F.max(F.struct("agreed", "doc", "n")).alias("centre"))
                .select("band", "value", F.col("centre.doc").alias("b"), F.col("centre.n").alias("m")))
     pairs = members.join(centres, ["band", "value"]).where((F.col("doc") != F.col("b")) & _fits("n", "m", percent))
-    links = corpus.saved(_confirmed(_ordered(pairs), docs, words, percent), "links")
+    links = corpus.saved(_confirmed(_ordered(pairs), sets, percent), "links")
     groups = components(links)
-    links = links.unionByName(_confirmed(_left_apart(members, groups, percent), docs, words, percent))
+    links = links.unionByName(_confirmed(_left_apart(members, groups, percent), sets, percent))
     groups = corpus.saved(components(links), "groups")
 
     first = classes.select("n", "print", F.col("first.doc_id").alias("node"))
