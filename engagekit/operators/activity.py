@@ -33,26 +33,18 @@ def distinct_events(activity: DataFrame) -> DataFrame:
     return activity.select(*EVENT_COLUMNS).distinct()
 
 
-def user_day_rollup(activity: DataFrame, layout: Sequence[F.Column] | None = None) -> DataFrame:
+def user_day_rollup(activity: DataFrame) -> DataFrame:
     """One row per user-day: distinct events, distinct non-null codes, first event time.
 
     The rows are deduplicated on all five columns (the shuffle is keyed by the
     whole row, so a heavy user spreads over all tasks), then rolled up to
-    ``(id, app_date, event_code)`` with map-side partial aggregation and to
-    ``(id, app_date)``. ``layout`` columns (functions of id and day, such as a
-    storage month and file bucket) are added and the last roll-up runs on a
-    shuffle by them, so it also serves as the write layout.
+    ``(id, app_date, event_code)`` and to ``(id, app_date)``, both with
+    map-side partial aggregation.
     """
     per_code = (distinct_events(activity)
                 .groupBy("id", "app_date", "event_code")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("event_ts").alias("first_ts")))
-    keys: list = ["id", "app_date"]
-    if layout:
-        per_code = per_code.select("*", *layout)
-        extra = per_code.columns[-len(layout):]
-        per_code = per_code.repartition(*extra)
-        keys = [*extra, *keys]
-    return (per_code.groupBy(*keys)
+    return (per_code.groupBy("id", "app_date")
             .agg(F.sum("n").alias("events"),
                  F.count("event_code").alias("codes"),
                  F.min("first_ts").alias("first_event_ts")))
@@ -135,25 +127,29 @@ def mau_pace_from_zero(days: DataFrame) -> DataFrame:
 SEGMENT_KEYS = ["is_total", "segment"]
 
 
-def branch_user_days(days: DataFrame, profiles: DataFrame) -> DataFrame:
-    """User-days expanded to segments: every row for the total, and again for its branch.
+def segment_daily_users(days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(is_total, segment, ds, dau, new_users)`` of the total and of every branch.
 
-    Adds ``is_total`` (true for the all-users segment) and ``segment``, the
+    ``is_total`` is true for the all-users segment and ``segment`` is the
     branch text ('' for the total). Branches are the exact ``sub_branch`` text
     of the user's profile; users without a profile or a branch are only in
-    the total. The join is on already-aggregated user-days, so its size does
-    not depend on how many raw events a user logged.
+    the total. ``new_users`` are those whose first active day of the month is
+    ``ds``. A user has one branch, so users are counted once, by branch, and
+    the total adds those counts up.
     """
     branches = (profiles.where(F.col("sub_branch").isNotNull())
                 .select("id", F.col("sub_branch").alias("_branch")))
+    first_of_month = Window.partitionBy("id", month_start("app_date")).orderBy("app_date")
+    counts = (days.withColumn("_first", (F.row_number().over(first_of_month) == 1).cast("int"))
+              .join(branches, "id", "left")
+              .groupBy("_branch", F.col("app_date").alias("ds"))
+              .agg(F.count(F.lit(1)).alias("dau"), F.sum("_first").alias("new_users")))
     total = F.struct(F.lit(True).alias("is_total"), F.lit("").alias("segment"))
-    branch = F.when(F.col("_branch").isNotNull(),
-                    F.struct(F.lit(False).alias("is_total"), F.col("_branch").alias("segment")))
-    return (days.join(branches, "id", "left")
-            .select("id", "app_date", F.explode(F.array(total, branch)).alias("_s"))
-            .where(F.col("_s").isNotNull())
-            .select(F.col("_s.is_total").alias("is_total"), F.col("_s.segment").alias("segment"),
-                    "id", "app_date"))
+    branch = F.struct(F.lit(False).alias("is_total"), F.col("_branch").alias("segment"))
+    both = F.when(F.col("_branch").isNull(), F.array(total)).otherwise(F.array(total, branch))
+    return (counts.select(F.inline(both), "ds", "dau", "new_users")
+            .groupBy(*SEGMENT_KEYS, "ds")
+            .agg(F.sum("dau").alias("dau"), F.sum("new_users").alias("new_users")))
 
 
 def segments(profiles: DataFrame) -> DataFrame:
@@ -185,12 +181,7 @@ def segment_progress(days: DataFrame, profiles: DataFrame, start, as_of) -> Data
     range window over the month index sums the previous month's new users,
     which is that month's MAU.
     """
-    seg_days = branch_user_days(days, profiles)
-    first_of_month = (Window.partitionBy(*SEGMENT_KEYS, "id", month_start("app_date"))
-                      .orderBy("app_date"))
-    daily = (seg_days.withColumn("_first", (F.row_number().over(first_of_month) == 1).cast("int"))
-             .groupBy(*SEGMENT_KEYS, F.col("app_date").alias("ds"))
-             .agg(F.count(F.lit(1)).alias("dau"), F.sum("_first").alias("new_users")))
+    daily = segment_daily_users(days, profiles)
     first_month = month_start(F.lit(start).cast("date"))
     bounds = segments(profiles).select(
         *SEGMENT_KEYS, F.add_months(first_month, -1).alias("lo"), F.lit(as_of).cast("date").alias("hi"))

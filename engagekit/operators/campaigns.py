@@ -110,14 +110,14 @@ def bucket_counts(hashed: DataFrame, key: str = "operation_id") -> DataFrame:
 def rank_by_hash(hashed: DataFrame, counts: DataFrame, key: str = "operation_id") -> DataFrame:
     """Add ``rank`` (1, 2, ...) within ``key`` in hash order, from bucket offsets and in-bucket ranks.
 
-    The offsets table has at most 4096 rows per key value and is broadcast,
-    so a key holding most of the users is never joined in one task.
+    The offsets are joined on key and bucket, so a key holding most of the
+    users is spread over its 4096 buckets.
     """
     before = (Window.partitionBy(key).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(key, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(key, "_bucket").orderBy("_h", "id")
-    return (hashed.join(F.broadcast(offsets), [key, "_bucket"])
+    return (hashed.join(offsets, [key, "_bucket"])
             .withColumn("rank", F.col("_offset") + F.row_number().over(within))
             .drop("_h", "_bucket", "_offset"))
 

@@ -57,21 +57,17 @@ def _window(horizon: F.Column) -> tuple[F.Column, F.Column]:
     return start, end
 
 
-def first_returns(members: DataFrame, days: DataFrame, horizons: Sequence[int] = HORIZONS,
+def first_returns(members: DataFrame, days: DataFrame, horizon: int = max(HORIZONS),
                   by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., horizon, cohort, id, ret_day)``: each returning member's first day back.
+    """``(by..., cohort, id, ret_day)``: each member's first day back within ``horizon`` months.
 
     ``days`` are distinct user-days, already cut at the as-of date if any.
     """
     months = first_seen_in_month(days)
-    hmax = max(horizons)
-    hits = (members.join(months, "id")
+    return (members.join(months, "id")
             .where((F.col("month") >= F.add_months("cohort", 1))
-                   & (F.col("month") <= F.add_months("cohort", hmax))))
-    hs = F.array(*[F.lit(h) for h in sorted(horizons)])
-    return (hits.select(*by, "cohort", "id", "month", "first_day", F.explode(hs).alias("horizon"))
-            .where(F.col("month") <= F.add_months("cohort", F.col("horizon")))
-            .groupBy(*by, "horizon", "cohort", "id")
+                   & (F.col("month") <= F.add_months("cohort", horizon)))
+            .groupBy(*by, "cohort", "id")
             .agg(F.min("first_day").alias("ret_day")))
 
 
@@ -80,11 +76,17 @@ def daily_returns(members: DataFrame, days: DataFrame, horizons: Sequence[int] =
     """``(by..., horizon, cohort, ds, new_returns)``: members first back on each day of the window.
 
     Rates and curves are both sums of these counts, so a dashboard that
-    needs both runs the members-to-activity join once.
+    needs both runs the members-to-activity join once. A member's first day
+    back is the same for every horizon that contains it, so members are
+    counted once and the daily counts are copied to the horizons.
     """
-    return (first_returns(members, days, horizons, by)
-            .groupBy(*by, "horizon", "cohort", F.col("ret_day").alias("ds"))
-            .agg(F.count(F.lit(1)).alias("new_returns")))
+    hs = F.array(*[F.lit(h) for h in sorted(horizons)])
+    return (first_returns(members, days, max(horizons), by)
+            .groupBy(*by, "cohort", F.col("ret_day").alias("ds"))
+            .agg(F.count(F.lit(1)).alias("new_returns"))
+            .withColumn("horizon", F.explode(hs))
+            .where(month_start("ds") <= F.add_months("cohort", F.col("horizon")))
+            .select(*by, "horizon", "cohort", "ds", "new_returns"))
 
 
 def retention_rates(members: DataFrame, days: DataFrame, horizons: Sequence[int] = HORIZONS,

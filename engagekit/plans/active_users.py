@@ -42,19 +42,15 @@ def active_days(spark: SparkSession, data_dir: str, start: str = SERIES_START,
     return act.active_days(act.user_days(Tables(spark, data_dir).activity), start, end)
 
 
-def activity_user_days(spark: SparkSession, data_dir: str, store: str | None = None,
-                       files_per_month: int = 4) -> DataFrame:
+def activity_user_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Roll the log up to user-days and store them partitioned by month.
 
-    Rewriting a month replaces that month's files only. Each month is written
-    as ``files_per_month`` files, users spread over them by a hash of the id
-    (size it so a month's user-days divided by it fit a task). Returns the
+    Rewriting a month replaces that month's files only; a large month is
+    split over as many tasks and files as its size asks for. Returns the
     stored roll-up.
     """
     store = store or new_run_dir(spark, "activity_user_days")
-    layout = [month_start("app_date").alias("month"),
-              F.pmod(F.xxhash64("id"), F.lit(files_per_month)).alias("_file")]
-    rollup = act.user_day_rollup(Tables(spark, data_dir).activity, layout).drop("_file")
+    rollup = act.user_day_rollup(Tables(spark, data_dir).activity).withColumn("month", month_start("app_date"))
     stored = replace_partitions(rollup, store, ["month"])
     return stored.select("id", "app_date", "events", "codes", "first_event_ts")
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.functions.dates import month_start
 from engagekit.operators import activity as act
 from engagekit.operators import forecast as fc
 from engagekit.session import new_run_dir
@@ -17,15 +18,15 @@ KEYS = act.SEGMENT_KEYS
 FORECAST_COLUMNS = ["branch", "ds", "y", "yhat", "yhat_lower", "yhat_upper"]
 
 
-def segment_series(spark: SparkSession, data_dir: str, start: str = SERIES_START) -> DataFrame:
+def segment_series(spark: SparkSession, data_dir: str, start=SERIES_START) -> DataFrame:
     """``(is_total, segment, ds, y)``: DAU of all users and of each branch, 0 on empty days.
 
     Runs from ``start`` to the last day of the log for every segment.
     """
     t = Tables(spark, data_dir)
-    days = act.user_days(t.activity)
-    dau = act.daily_active_users(act.branch_user_days(days, t.user_profiles), KEYS)
-    last_day = t.activity.agg(F.max("app_date")).scalar()
+    activity = t.activity.where(F.col("app_date") >= F.lit(start).cast("date"))
+    dau = act.segment_daily_users(act.user_days(activity), t.user_profiles).select(*KEYS, "ds", "dau")
+    last_day = activity.agg(F.max("app_date")).scalar()
     return fc.dense_series(dau, act.segments(t.user_profiles), start, end_col=last_day, by=KEYS)
 
 
@@ -56,38 +57,59 @@ def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
             .select(act.branch_column(), "month", "days", "flagged_days"))
 
 
-def extend_forecasts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Stored forecasts unchanged plus fresh rows after each segment's last stored day.
+def later_forecasts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of ``fresh`` after each segment's last stored day.
 
     Both inputs have the forecast columns with ``branch`` null for all users.
     """
     key = F.coalesce(F.col("branch"), F.lit("\u0000total"))
     new = fc.new_days_only(stored.withColumn("_seg", key), fresh.withColumn("_seg", key), ["_seg"])
-    return stored.select(*FORECAST_COLUMNS).unionByName(new.select(*FORECAST_COLUMNS))
+    return new.select(*FORECAST_COLUMNS)
+
+
+def forecast_increment(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Append the forecasts after each segment's last stored day to the store at ``path``; return the store."""
+    stored = spark.read.parquet(path)
+    return append_rows(later_forecasts(stored, walk_forward_forecast(spark, data_dir)), path)
+
+
+def refresh_series(spark: SparkSession, data_dir: str, start: str, path: str) -> DataFrame:
+    """The daily series of every segment stored at ``path``, extended to the last day of the log.
+
+    Only the log after the last stored day is read. Segments that the store
+    lacks on that day (new branches) are counted from ``start``.
+    """
+    stored = read_parquet_or_none(spark, path)
+    last = stored.agg(F.max("ds")).first()[0] if stored is not None else None
+    if last is None:
+        return append_rows(segment_series(spark, data_dir, start), path)
+    current = stored.where(F.col("ds") == F.lit(last)).select(*KEYS)
+    new = segment_series(spark, data_dir, last + timedelta(days=1)).join(current, KEYS, "left_semi")
+    behind = act.segments(Tables(spark, data_dir).user_profiles).join(current, KEYS, "left_anti")
+    if not behind.isEmpty():
+        whole = segment_series(spark, data_dir, start).join(behind, KEYS, "left_semi")
+        new = new.unionByName(fc.new_days_only(stored, whole, KEYS))
+    return append_rows(new, path)
 
 
 def dau_forecast_refresh(spark: SparkSession, data_dir: str, start: str = SERIES_START,
                          store: str | None = None) -> DataFrame:
     """Resume the stored forecasts after each segment's last stored day and flag drops.
 
-    Forecasts are stored keyed by segment and day; only days after a
-    segment's last stored day are computed into the store (appended), so a
-    rerun adds nothing. The comma-separated digests of flagged days of all
-    segments are rewritten for the months that received new days. Returns every stored
-    forecast with ``flagged`` (``y - yhat < 0``).
+    The daily series and the forecasts are stored by segment and day, and only
+    days after a segment's last stored day are appended, so a rerun adds
+    nothing. The comma-separated digests of flagged days are written from the
+    stored forecasts, so a run that stopped before its digests is made good by
+    the next one. Returns every stored forecast with ``flagged``
+    (``y - yhat < 0``).
     """
     store = store or new_run_dir(spark, "dau_forecasts")
     path = f"{store}/forecasts"
-    fresh = fc.trend_forecast(segment_series(spark, data_dir, start), KEYS)
+    fresh = fc.trend_forecast(refresh_series(spark, data_dir, start, f"{store}/series"), KEYS)
     stored = read_parquet_or_none(spark, path)
     new = fresh if stored is None else fc.new_days_only(stored.select(*KEYS, "ds"), fresh, KEYS)
-    new = new.withColumn("month", month_start("ds"))
     all_rows = append_rows(new, path)
-    touched = new.select("month").distinct()
-    flags = fc.drops(all_rows.join(touched, "month", "left_semi"), "yhat", KEYS)
-    digest = fc.digest(flags, KEYS)
-    # Every segment's digest of each month that received days is rewritten,
-    # so a month folder always holds the digests of all segments.
+    digest = fc.digest(fc.drops(all_rows, "yhat", KEYS), KEYS)
     replace_partitions(digest.select(*KEYS, "days", "flagged_days", "month"), f"{store}/digest", ["month"],
                        cluster=True)
     return all_rows.select(act.branch_column(), "ds", "y", "yhat", "yhat_lower", "yhat_upper",

@@ -39,38 +39,30 @@ def split_valid_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return (flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok"))
 
 
-def collapse_redeliveries(valid: DataFrame, files_per_day: int = 1) -> DataFrame:
+def collapse_redeliveries(valid: DataFrame) -> DataFrame:
     """One row per distinct ``(id, app_date, event_code, event_ts)``, earliest ``load_ts`` kept.
 
-    Rows are shuffled once, on ``(app_date, bucket)`` with ``bucket`` a hash of
-    ``(id, event_ts)`` modulo ``files_per_day``. Copies of an event share their
-    bucket, so the aggregation reuses that partitioning without a second
-    exchange, each task then writes one file per day it holds, and a heavy
-    account's rows of a day spread over all of the day's buckets.
+    The shuffle is keyed by the whole event, so a heavy account or day
+    spreads over all tasks.
     """
-    bucket = F.pmod(F.xxhash64("id", "event_ts"), F.lit(files_per_day))
-    return (valid.withColumn("_bucket", bucket)
-            .repartition("app_date", "_bucket")
-            .groupBy("app_date", "_bucket", "id", "event_code", "event_ts")
-            .agg(F.min("load_ts").alias("load_ts"))
-            .drop("_bucket"))
+    return valid.groupBy(*EVENT_KEY).agg(F.min("load_ts").alias("load_ts"))
 
 
-def activity_intake(spark: SparkSession, data_dir: str, store: str | None = None,
-                    files_per_day: int = 1) -> DataFrame:
+def activity_intake(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load raw activity, quarantine invalid rows, drop double deliveries, write the log by day.
 
     Valid rows are written partitioned by ``app_date`` with dynamic overwrite,
-    so reloading a day replaces that day; invalid rows go to the quarantine
-    folder. ``files_per_day`` sets how many tasks (and files) share a day:
-    size it so one day's rows divided by it fit a task. Returns the written
-    event log.
+    so reloading a day replaces that day. Invalid rows go to the quarantine
+    folder in the same way, by ``app_date`` or, where that is missing, by the
+    day of the event or of the load. A day without invalid rows in the new
+    load keeps its earlier quarantine. Returns the written event log.
     """
     store = store or new_run_dir(spark, "activity_intake")
     raw = read_raw_activity(spark, table_path(data_dir, "activity"))
     valid, invalid = split_valid_events(raw)
-    append_rows(invalid.withColumn("quarantined_on", F.current_date()), f"{store}/quarantine")
-    log = replace_partitions(collapse_redeliveries(valid, files_per_day), f"{store}/event_log", ["app_date"])
+    day = F.coalesce("app_date", utc_date("event_ts"), utc_date("load_ts"))
+    replace_partitions(invalid.withColumn("day", day), f"{store}/quarantine", ["day"])
+    log = replace_partitions(collapse_redeliveries(valid), f"{store}/event_log", ["app_date"])
     return log.select(*EVENT_KEY, "load_ts")
 
 
@@ -117,30 +109,29 @@ def late_activity_reconcile(spark: SparkSession, data_dir: str, high_water: str
     return stored.join(touched, "month", "left_semi").select("ds", "dau", "mtd")
 
 
-def backfill_series(stored: DataFrame, days: DataFrame, month, as_of) -> DataFrame:
-    """Rows for the days of ``month`` up to ``as_of`` that ``stored`` lacks: ``(ds, mtd)``.
+def backfill_series(stored: DataFrame, days: DataFrame, as_of) -> DataFrame:
+    """Rows for the days up to ``as_of`` that ``stored`` lacks: ``(ds, mtd)``.
 
-    ``mtd`` of a filled day is the distinct users from the 1st of the month to
-    that day. Stored days are never recomputed, so appending the result is
-    safe to repeat: a second run finds nothing missing.
+    The series runs from the first of the month of the first stored day, over
+    any number of months. ``mtd`` of a filled day is the distinct users from
+    the 1st of its month to that day. Stored days are never recomputed, so
+    appending the result is safe to repeat: a second run finds nothing missing.
     """
-    first = F.lit(month).cast("date")
-    end = F.lit(as_of).cast("date")
-    month_days = days.where(F.col("app_date").between(first, end))
-    full = act.running_month_total(
-        act.new_in_month_by_day(month_days).join(
-            days.sparkSession.range(1).select(F.explode(F.sequence(first, end)).alias("ds")), "ds", "right")
-        .fillna(0, ["new_users"]), "new_users", "mtd")
-    return full.join(stored.select("ds"), "ds", "left_anti").select("ds", "mtd")
-
-
-def series_backfill(spark: SparkSession, stored_path: str, data_dir: str, month: str,
-                    as_of: str) -> DataFrame:
-    """Append the missing days of ``month`` (up to ``as_of``) to the stored series at ``stored_path``."""
+    bounds = stored.agg(month_start(F.min("ds")).alias("lo")).withColumn("hi", F.lit(as_of).cast("date"))
+    missing = day_spine(bounds, "lo", "hi").join(stored.select("ds"), "ds", "left_anti")
+    months = missing.select(month_start("ds").alias("month"), F.last_day("ds").alias("end")).distinct()
+    new = act.new_in_month_by_day(
+        days.join(months.select("month"), month_start("app_date") == F.col("month"), "left_semi"))
+    series = day_spine(months, "month", "end").join(new, "ds", "left").fillna(0, ["new_users"])
+    return (act.running_month_total(series, "new_users", "mtd")
+            .join(missing, "ds", "left_semi").select("ds", "mtd"))
+
+
+def series_backfill(spark: SparkSession, stored_path: str, data_dir: str, as_of: str) -> DataFrame:
+    """Append the days missing up to ``as_of`` to the month-to-date series stored at ``stored_path``."""
     stored = spark.read.parquet(stored_path)
     days = act.user_days(spark.read.schema(schemas.ACTIVITY).parquet(table_path(data_dir, "activity")))
-    missing = backfill_series(stored, days, month, as_of)
-    return append_rows(missing.select(*stored.columns), stored_path)
+    return append_rows(backfill_series(stored, days, as_of).select(*stored.columns), stored_path)
 
 
 # DuckDB statements of the same results over the tables as views.

@@ -37,11 +37,6 @@ def shared_dir(spark: SparkSession) -> str:
     return value.rstrip("/")
 
 
-def store_dir(spark: SparkSession, name: str) -> str:
-    """A stable store folder for ``name`` under the shared folder."""
-    return f"{shared_dir(spark)}/engagekit/{name}"
-
-
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/engagekit/runs/{name}-{uuid.uuid4().hex[:12]}"

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -46,13 +47,14 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
     """Rewrite the partitions of ``path`` that ``df`` holds rows for.
 
     Uses dynamic partition overwrite, so a rerun of a period replaces that
-    period's files and leaves all other periods as they are. ``cluster``
-    first gathers each partition's rows into one task (one file per
-    partition); use it for metric series, whose partitions are small, and
-    not for event-grain tables.
+    period's files and leaves all other periods as they are. Rows are
+    rebalanced by partition before the write: small partitions get one file,
+    large ones are split over several tasks by their size. ``cluster`` always
+    gathers each partition's rows into one task; use it for metric series,
+    whose partitions are small, and not for event-grain tables.
     """
-    if cluster:
-        df = df.repartition(*partition_cols)
+    columns = [F.col(c) for c in partition_cols]
+    df = df.repartition(*columns) if cluster else df.hint("rebalance", *columns)
     (df.write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)

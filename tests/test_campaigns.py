@@ -80,3 +80,5 @@ def test_assignment_run_rerun_adds_nobody(spark, tmp_path):
     assert second.count() == 0
     stored = spark.read.parquet(f"{store}/campaign_groups")
     assert stored.where(F.size("group_user") > 200).count() == 0
+    report = spark.read.parquet(f"{store}/campaign_detail")
+    assert report.count() == report.select("group").distinct().count() > 0

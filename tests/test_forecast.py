@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from engagekit.operators import forecast as fc
-from engagekit.plans.forecasts import extend_forecasts
+from engagekit.plans.forecasts import later_forecasts
 from helpers import d
 
 
@@ -73,10 +73,10 @@ def test_increment_keeps_stored_rows(spark):
     fresh = spark.createDataFrame([(None, d("2021-02-01"), 1, 1.0, 0.0, 2.0), (None, d("2021-02-02"), 1, 1.0, 0.0, 2.0),
                                    ("b", d("2021-02-02"), 1, 1.0, 0.0, 2.0), ("b", d("2021-02-03"), 1, 1.0, 0.0, 2.0),
                                    ("c", d("2021-02-01"), 1, 1.0, 0.0, 2.0)], cols)
-    out = extend_forecasts(stored, fresh)
+    out = stored.unionByName(later_forecasts(stored, fresh))
     got = {(r.branch, r.ds.day): r.yhat for r in out.collect()}
     assert got == {(None, 1): 9.0, (None, 2): 1.0, ("b", 2): 9.0, ("b", 3): 1.0, ("c", 1): 1.0}
-    assert extend_forecasts(out, fresh).count() == out.count()
+    assert later_forecasts(out, fresh).count() == 0
 
 
 def test_seasonal_has_no_look_ahead(spark):

@@ -49,9 +49,9 @@ def test_segment_estimates_within_bounds(spark):
     from engagekit.sources.tables import Tables
     data = sf_dir("sf0.01")
     t = Tables(spark, data)
-    seg = act.branch_user_days(act.user_days(t.activity), t.user_profiles)
-    exact = {(r.segment if not r.is_total else None, r.month): r.mau
-             for r in act.monthly_active_users(seg, act.SEGMENT_KEYS).collect()}
+    daily = act.segment_daily_users(act.user_days(t.activity), t.user_profiles)
+    monthly = daily.groupBy(*act.SEGMENT_KEYS, F.trunc("ds", "month").alias("month")).agg(F.sum("new_users").alias("mau"))
+    exact = {(r.segment if not r.is_total else None, r.month): r.mau for r in monthly.collect()}
     est = {(r.branch, r.month): r.mau_estimate for r in sketches.approx_segment_active_users(spark, data).collect()}
     assert set(exact) == set(est)
     assert all(_within(est[k], exact[k], 0.05, 3, 60) for k in exact)
