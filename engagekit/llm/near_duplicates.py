@@ -24,6 +24,8 @@ PER_BAND = 2
 #: Members of a bucket up to which all of them are compared, and versions that members of larger ones meet.
 SMALL_BUCKET = 16
 SLOTS = 4
+#: Parts over which the exact copies of one text are spread.
+COPY_PARTS = 256
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -159,7 +161,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     first = classes.select("n", "print", F.col("first.doc_id").alias("node"))
     named = first.join(groups, "node", "left").select("n", "print", F.coalesce("component", "node").alias("component"))
-    return (signed.join(named, ["n", "print"], "left")
+    # Copies of one text may be a large part of all rows: they look their group up in parts.
+    signed = signed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
+    parts = signed.select("n", "print", "part").distinct().join(named, ["n", "print"])
+    return (signed.join(parts, ["n", "print", "part"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
