@@ -21,9 +21,12 @@ from engagekit.llm.components import components
 #: 24 bands of two permutations, four values each: two sets that share 80% are missed with odds of 1 to 100,000.
 BANDS = 24
 PER_BAND = 2
-#: Members of a bucket up to which all of them are compared, and versions that members of larger ones meet.
+#: Members of a bucket up to which all of them are compared.
 SMALL_BUCKET = 16
-SLOTS = 4
+#: Larger buckets are divided by up to DEEPEST bands, picked STRIDES ways; in each part, members meet one version per slot.
+DEEPEST = 4
+STRIDES = 4
+SLOTS = 8
 #: Parts over which the exact copies of one text are spread.
 COPY_PARTS = 256
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -111,24 +114,38 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _parts(members: DataFrame) -> DataFrame:
+    """``members``, with their ``bands``, once for each ``part`` of their bucket: those that agree on more bands."""
+    ways = members.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(DEEPEST)))).withColumn("stride", F.explode(F.sequence(F.lit(1), F.lit(STRIDES))))
+    agreed = F.transform(F.sequence(F.lit(0), F.col("depth") - 1), lambda i: F.get("bands", (F.col("band") + i * F.col("stride")) % BANDS))
+    return ways.withColumn("part", F.xxhash64("band", "depth", "stride", agreed))
+
+
+def _left_apart(members: DataFrame, groups: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that are in different ``groups`` so far.
 
-    In a small bucket every such pair counts. In a larger one, which holds many
-    versions of one text, each member is compared with the commonest version in
-    each of a few slots; members that are close to each other and far from
-    these also meet in the small buckets of the bands that they alone agree on.
+    Strays, the members outside the group of their bucket's commonest version,
+    look for a partner. In a small bucket they meet every member. A larger one,
+    which holds many versions of one text, is divided by further bands: the more
+    bands two members agree on, the smaller the parts in which they meet. There,
+    strays meet one version for each of a few slots, so the pairs grow with the
+    members and not with their square.
     """
     named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    split = (named.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band", "value"))
+    split = (named.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                F.max(F.struct("agreed", "doc", "component")).alias("centre"))
+             .where("low != high").select("band", "value", F.col("centre.component").alias("main")))
     apart = corpus.saved(named.join(split, ["band", "value"]), "apart")
+    stray = F.col("component") != F.col("main")
     fields = F.struct("agreed", "doc", "n", "component").alias("other")
-    every = apart.where(F.col("size") <= SMALL_BUCKET).select("band", "value", fields)
-    common = (apart.where(F.col("size") > SMALL_BUCKET).groupBy("band", "value", F.xxhash64("doc") % SLOTS)
-              .agg(F.max(fields).alias("other")).select("band", "value", "other"))
-    pairs = apart.join(every.unionByName(common), ["band", "value"]).where((F.col("component") != F.col("other.component")) & _fits("n", "other.n", percent))
-    return _ordered(pairs.select("doc", F.col("other.doc").alias("b")))
+    small = apart.where(F.col("size") <= SMALL_BUCKET)
+    pairs = small.where(stray).join(small.select("band", "value", fields), ["band", "value"]).select("doc", "n", "component", "other")
+
+    large = apart.where(F.col("size") > SMALL_BUCKET).join(signed.select(F.col("doc_id").alias("doc"), "bands"), "doc")
+    met = _parts(large).groupBy("part", F.pmod(F.xxhash64("doc", "part"), F.lit(SLOTS))).agg(F.max(fields).alias("other")).select("part", "other")
+    pairs = pairs.unionByName(_parts(large.where(stray)).join(met, "part").select("doc", "n", "component", "other"))
+    return _ordered(pairs.where((F.col("component") != F.col("other.component")) & _fits("n", "other.n", percent))
+                    .select("doc", F.col("other.doc").alias("b")))
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -156,7 +173,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     pairs = members.join(centres, ["band", "value"]).where((F.col("doc") != F.col("b")) & _fits("n", "m", percent))
     links = corpus.saved(_confirmed(_ordered(pairs), sets, percent), "links")
     groups = components(links)
-    links = links.unionByName(_confirmed(_left_apart(members, groups, percent), sets, percent))
+    links = links.unionByName(_confirmed(_left_apart(members, groups, signed, percent), sets, percent))
     groups = corpus.saved(components(links), "groups")
 
     first = classes.select("n", "print", F.col("first.doc_id").alias("node"))
