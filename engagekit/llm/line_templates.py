@@ -42,9 +42,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4)
     seen = corpus.saved(docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines).alias("at", "line"))
                         .select("doc_id", "at", tokens.alias("tokens"), path.alias("template"))
                         .where(F.col("tokens") >= min_tokens).drop("tokens"), "lines")
-    recurring = (seen.groupBy("template", "doc_id").agg(F.min("at").alias("at"))
-                 .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at")).alias("first"))
-                 .where(F.col("docs") >= min_docs))
+    # Saved, so that Spark knows its size: few templates recur, and then the lines need no shuffle to meet them.
+    recurring = corpus.saved(seen.groupBy("template", "doc_id").agg(F.min("at").alias("at"))
+                             .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at")).alias("first"))
+                             .where(F.col("docs") >= min_docs), "recurring")
     dropped = (seen.join(recurring, "template").where(F.struct("doc_id", "at") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("at").alias("__dropped")))
     left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("__dropped", at)), "\n")
