@@ -1,10 +1,11 @@
-"""Approximate distinct counts from mergeable HLL sketches.
-
-Day-level sketches of user ids (``hll_sketch_agg``) are the compact, additive
-summary of a log: a month, a segment-month or a retention window is the union
-of its day sketches (``hll_union_agg``), so longer periods never rescan events
-and a late day only replaces its own sketch. With ``lg_k = 16`` the relative
-standard error is about 0.4%, and small sets are counted almost exactly.
+"""Approximate distinct counts from mergeable sketches.
+
+HLL sketches of user ids (``hll_sketch_agg``) are the compact, additive summary
+of a log: a month is the union of its days, and a total that of its branches
+(``hll_union_agg``), so longer periods never rescan events and a late day only
+replaces its own sketch. With ``lg_k = 16`` the relative standard error is about
+0.4%, and small sets are counted almost exactly. Retention needs the users that
+two sets share, which theta sketches estimate.
 """
 
 from __future__ import annotations
@@ -46,45 +47,39 @@ def approx_monthly_active_users(activity: DataFrame, lg_k: int = LG_K) -> DataFr
 def approx_segment_active_users(activity: DataFrame, profiles: DataFrame, lg_k: int = LG_K) -> DataFrame:
     """``(branch, month, mau_estimate)`` for the total (branch null) and every branch.
 
-    Activity is first reduced to distinct user-days, so the profile join sees
-    one row per user and day whatever a user's event count; each user-day is
-    then expanded at most twice (total and its branch).
+    Activity is first reduced to distinct user-months, so the profile join sees
+    one row per user and month whatever a user's event count. The total is the
+    union of the branches' sketches, that of users without a branch included.
     """
-    branches = (profiles.where(F.col("sub_branch").isNotNull())
-                .select("id", F.col("sub_branch").alias("_branch")))
-    ids = activity.select("id", "app_date").distinct()
-    tagged = ids.join(branches, "id", "left")
-    seg = F.explode(F.array(F.struct(F.lit(None).cast("string").alias("branch")),
-                            F.when(F.col("_branch").isNotNull(), F.struct(F.col("_branch").alias("branch")))))
-    expanded = (tagged.select("id", "app_date", seg.alias("_s")).where(F.col("_s").isNotNull())
-                .select(F.col("_s.branch").alias("branch"), "id", "app_date"))
-    sketches = day_sketches(expanded, ["branch"], lg_k)
-    return estimate(sketches, ["branch", month_start("ds").alias("month")], name="mau_estimate")
+    branches = profiles.select("id", F.col("sub_branch").alias("branch"))
+    months = activity.select("id", month_start("app_date").alias("month")).distinct()
+    sketches = (months.join(branches, "id", "left").groupBy("branch", "month")
+                .agg(F.hll_sketch_agg("id", lg_k).alias("sketch")))
+    total = F.struct(F.lit(None).cast("string").alias("branch"))
+    both = F.when(F.col("branch").isNull(), F.array(total)).otherwise(F.array(total, F.struct("branch")))
+    shown = sketches.select("month", "sketch", F.explode(both).alias("_s")).select("_s.branch", "month", "sketch")
+    return estimate(shown, ["branch", "month"], name="mau_estimate")
 
 
 def approx_cohort_retention(members: DataFrame, activity: DataFrame, horizons: Sequence[int] = (1, 2, 3),
                             lg_k: int = LG_K) -> DataFrame:
     """``(horizon, cohort, size_estimate, retained_estimate, rate_estimate)`` from sketches.
 
-    Sketches: one per cohort of its members, and one per (cohort, day) of the
-    members active that day. Retained users of a window are the union of the
-    window's day sketches.
+    One theta sketch per cohort and one per month of activity; no user-level
+    join. Retained users are the intersection of a cohort with the union of its
+    window's months. Its relative error is about the root of the active users
+    per retained one over ``2 ** lg_k``: 2% for a cohort of 1 in 30.
     """
-    days = activity.select("id", "app_date").distinct()
-    size = members.groupBy("cohort").agg(F.hll_sketch_agg("id", lg_k).alias("_size"))
-    active = (members.join(days, "id")
-              .where(F.col("app_date") >= F.add_months("cohort", 1))
-              .where(F.col("app_date") <= F.last_day(F.add_months("cohort", max(horizons))))
-              .groupBy("cohort", F.col("app_date").alias("ds"))
-              .agg(F.hll_sketch_agg("id", lg_k).alias("sketch")))
-    hs = F.array(*[F.lit(h) for h in sorted(horizons)])
-    windows = (active.select("cohort", "ds", "sketch", F.explode(hs).alias("horizon"))
-               .where(F.col("ds") <= F.last_day(F.add_months("cohort", F.col("horizon")))))
-    retained = estimate(windows, ["horizon", "cohort"], lg_k, "retained_estimate")
-    grid = size.select("cohort", F.hll_sketch_estimate("_size").cast("double").alias("size_estimate"),
-                       F.explode(hs).alias("horizon"))
-    return (grid.join(retained, ["horizon", "cohort"], "left")
-            .fillna(0.0, ["retained_estimate"])
-            .select(F.col("horizon").cast("int").alias("horizon"), "cohort", "size_estimate",
-                    "retained_estimate",
-                    (F.col("retained_estimate") / F.col("size_estimate")).alias("rate_estimate")))
+    sizes = members.groupBy("cohort").agg(F.theta_sketch_agg("id", lg_k).alias("_members"))
+    active = activity.groupBy(month_start("app_date").alias("month")).agg(F.theta_sketch_agg("id", lg_k).alias("_active"))
+    windows = (sizes.select("cohort", F.explode(F.array(*map(F.lit, sorted(horizons)))).alias("horizon"))
+               .withColumn("month", F.explode(F.sequence(F.lit(1), F.col("horizon"))))
+               .withColumn("month", F.add_months("cohort", F.col("month"))))
+    returned = (windows.join(active, "month", "left").groupBy("horizon", "cohort")
+                .agg(F.theta_union_agg("_active", lg_k).alias("_active")))
+    size = F.theta_sketch_estimate("_members").cast("double")
+    retained = F.theta_sketch_estimate(F.theta_intersection("_members", "_active")).cast("double")
+    return (returned.join(sizes, "cohort")
+            .select(F.col("horizon").cast("int").alias("horizon"), "cohort", size.alias("size_estimate"),
+                    F.coalesce(retained, F.lit(0.0)).alias("retained_estimate"))
+            .withColumn("rate_estimate", F.col("retained_estimate") / F.col("size_estimate")))

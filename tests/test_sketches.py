@@ -55,3 +55,9 @@ def test_segment_estimates_within_bounds(spark):
     est = {(r.branch, r.month): r.mau_estimate for r in sketches.approx_segment_active_users(spark, data).collect()}
     assert set(exact) == set(est)
     assert all(_within(est[k], exact[k], 0.05, 3, 60) for k in exact)
+
+
+def test_cohort_plan_joins_no_users(spark):
+    plan = sketches.approx_cohort_retention(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert joins and not any("(id#" in line for line in joins)
