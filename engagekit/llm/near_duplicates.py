@@ -3,6 +3,8 @@
 Each permutation of the shingle hashes gives two values, its smallest and its
 largest, so a signature costs half the evaluations. Documents that agree on a
 band of values become candidates and are confirmed on their full shingle sets.
+Where many documents agree on a band, those left apart are joined on their
+rarest shingles, which finds every partner that is alike enough.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ SMALL_BUCKET = 16
 DEEPEST = 4
 STRIDES = 4
 SLOTS = 8
+#: Shingles are ranked by how often their slot, one of 2 to this power, occurs.
+RANK_BITS = 20
+#: Set sizes in classes 2% apart: the nearer two sizes are known, the fewer shingles need comparing.
+_SIZES = np.unique(np.ceil(1.02 ** np.arange(1200)).astype(np.int64))
 #: Parts over which the exact copies of one text are spread.
 COPY_PARTS = 256
 _MULTIPLIERS = np.random.default_rng(5).integers(0, 1 << 63, BANDS * PER_BAND, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -105,6 +111,61 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(shared * 100 >= (F.col("both") - shared) * percent).select("a", "b"))
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - RANK_BITS)).astype(np.int64)
+
+
+def _frequencies(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all ``sets`` fall into each slot."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(1 << RANK_BITS, np.int64)
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            times += np.bincount(_slots(hashes), minlength=len(times))
+        slots = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(times[slots])], ["slot", "times"])
+
+    found = sets.select("set").mapInArrow(count, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times")).toArrow()
+    times = np.zeros(1 << RANK_BITS, np.int64)
+    times[found["slot"].to_numpy()] = found["times"].to_numpy()
+    return times
+
+
+def rarest(hashes: np.ndarray, times: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(shingle, size class, place)``: the rarest shingles of a set, as many as a partner of each size class calls for.
+
+    Two sets of n and m shingles are alike enough if they share s = percent *
+    (n + m) / (100 + percent). Ranked alike, their first common shingle then has
+    at least s - 1 others after it in both sets.
+    """
+    n = len(hashes)
+    low, high = -(-n * percent // 100), n * 100 // percent
+    classes = np.arange(np.searchsorted(_SIZES, low, "right") - 1, np.searchsorted(_SIZES, high, "right"))
+    needed = -(-percent * (n + np.maximum(_SIZES[classes], low)) // (100 + percent))
+    lengths = np.maximum(n - needed + 1, 0)
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    ranked = hashes[np.lexsort((hashes, times[_slots(hashes)]))]
+    return ranked[place], np.repeat(classes, lengths), place
+
+
+def _rarest(times: np.ndarray, percent: int):
+    kind = pa.struct([("shingle", pa.int64()), ("own", pa.int32()), ("other", pa.int32()), ("place", pa.int32())])
+
+    @F.arrow_udf("array<struct<shingle: long, own: int, other: int, place: int>>")
+    def prefixes(sets: pa.Array) -> pa.Array:
+        parts, ends = [], [0]
+        for value in sets:
+            hashes = np.frombuffer(value.as_py(), np.uint64)
+            shingle, other, place = rarest(hashes, times, percent)
+            own = np.full(len(place), np.searchsorted(_SIZES, len(hashes), "right") - 1)
+            parts.append((shingle.view(np.int64), own, other, place))
+            ends.append(ends[-1] + len(place))
+        columns = [pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*parts), kind)] if parts else [pa.array([], f.type) for f in kind]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(kind)))
+
+    return prefixes
+
+
 def _fits(left: str, right: str, percent: int):
     """Sets whose sizes alone rule out the similarity are no candidates."""
     return F.least(left, right) * 100 >= F.greatest(left, right) * percent
@@ -121,33 +182,54 @@ def _parts(members: DataFrame) -> DataFrame:
     return ways.withColumn("part", F.xxhash64("band", "depth", "stride", agreed))
 
 
-def _left_apart(members: DataFrame, groups: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one bucket that are in different ``groups`` so far.
+def _split(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` of buckets that hold several ``groups``, with their ``component`` and whether they are a ``stray``.
 
-    Strays, the members outside the group of their bucket's commonest version,
-    look for a partner. In a small bucket they meet every member. A larger one,
-    which holds many versions of one text, is divided by further bands: the more
-    bands two members agree on, the smaller the parts in which they meet. There,
-    strays meet one version for each of a few slots, so the pairs grow with the
-    members and not with their square.
+    Strays are outside the group of their bucket's commonest version.
     """
     named = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     split = (named.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                                 F.max(F.struct("agreed", "doc", "component")).alias("centre"))
              .where("low != high").select("band", "value", F.col("centre.component").alias("main")))
-    apart = corpus.saved(named.join(split, ["band", "value"]), "apart")
-    stray = F.col("component") != F.col("main")
+    return named.join(split, ["band", "value"]).withColumn("stray", F.col("component") != F.col("main")).drop("main")
+
+
+def _first_partners(members: DataFrame, groups: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket that are in different ``groups`` so far.
+
+    In a small bucket strays meet every member. A larger one, which holds many
+    versions of one text, is divided by further bands: the more bands two
+    members agree on, the smaller the parts in which they meet. There, strays
+    meet one version for each of a few slots. That joins most of them to their
+    group at little cost; ``_other_partners`` finds the rest.
+    """
+    apart = corpus.saved(_split(members, groups), "apart")
     fields = F.struct("agreed", "doc", "n", "component").alias("other")
     small = apart.where(F.col("size") <= SMALL_BUCKET)
-    pairs = small.where(stray).join(small.select("band", "value", fields), ["band", "value"]).select("doc", "n", "component", "other")
+    pairs = small.where("stray").join(small.select("band", "value", fields), ["band", "value"]).select("doc", "n", "component", "other")
 
     large = apart.where(F.col("size") > SMALL_BUCKET).join(signed.select(F.col("doc_id").alias("doc"), "bands"), "doc")
     met = _parts(large).groupBy("part", F.pmod(F.xxhash64("doc", "part"), F.lit(SLOTS))).agg(F.max(fields).alias("other")).select("part", "other")
-    pairs = pairs.unionByName(_parts(large.where(stray)).join(met, "part").select("doc", "n", "component", "other"))
+    pairs = pairs.unionByName(_parts(large.where("stray")).join(met, "part").select("doc", "n", "component", "other"))
     return _ordered(pairs.where((F.col("component") != F.col("other.component")) & _fits("n", "other.n", percent))
                     .select("doc", F.col("other.doc").alias("b")))
 
 
+def _other_partners(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a stray of a large bucket and a member of another of the ``groups`` that may be alike enough."""
+    apart = (_split(members.where(F.col("size") > SMALL_BUCKET), groups)
+             .groupBy("doc", "n", "component").agg(F.max("stray").alias("stray")))
+    apart = corpus.saved(apart.join(sets.withColumnRenamed("doc_id", "doc"), "doc"), "strays")
+    rare = apart.withColumn("rare", F.explode(_rarest(_frequencies(apart), percent)("set"))).select("doc", "n", "component", "stray", "rare.*")
+    rare = corpus.saved(rare, "rare")
+    left = rare.where("stray").drop("stray")
+    right = rare.select("shingle", F.col("own").alias("other"), F.col("other").alias("own"), F.col("doc").alias("b"), F.col("n").alias("m"),
+                        F.col("component").alias("group"), F.col("place").alias("at"))
+    after = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("at"))
+    return _ordered(left.join(right, ["shingle", "own", "other"])
+                    .where((F.col("component") != F.col("group")) & (after * (100 + percent) >= (F.col("n") + F.col("m")) * percent)))
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by similar sets of word shingles.
 
@@ -173,8 +255,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     pairs = members.join(centres, ["band", "value"]).where((F.col("doc") != F.col("b")) & _fits("n", "m", percent))
     links = corpus.saved(_confirmed(_ordered(pairs), sets, percent), "links")
     groups = components(links)
-    links = links.unionByName(_confirmed(_left_apart(members, groups, signed, percent), sets, percent))
+    links = links.unionByName(_confirmed(_first_partners(members, groups, signed, percent), sets, percent))
     groups = corpus.saved(components(links), "groups")
+    links = _confirmed(_other_partners(members, groups, sets, percent), sets, percent)
+    groups = corpus.saved(components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))), "groups")
 
     first = classes.select("n", "print", F.col("first.doc_id").alias("node"))
     named = first.join(groups, "node", "left").select("n", "print", F.coalesce("component", "node").alias("component"))

@@ -105,6 +105,22 @@ def test_near_duplicates_equal_brute_force(docs, texts, words):
         i * 3: (len(s), group[i] * 3, group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_partners_among_many_pages_of_one_template(spark):
+    # Made-up pages: any two share 78% of their words, each and its partner 82%.
+    rng = random.Random(3)
+    template = [f"t{i}" for i in range(1000)]
+    rows = []
+    for page in range(400):
+        own = [f"p{page}w{i}" for i in range(141)]
+        for copy in range(2):
+            changed = [f"c{page}v{copy}w{i}" for i in range(112)]
+            words = template + (own[:29] + changed)
+            rng.shuffle(words)
+            rows.append((2 * page + copy, " ".join(words)))
+    got = _rows(near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8), words=1))
+    assert {i: r["component_id"] for i, r in got.items()} == {i: i - i % 2 for i in got}
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(chain).collect()}
