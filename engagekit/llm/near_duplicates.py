@@ -237,11 +237,12 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     their distinct shingles of ``words`` lower-cased words. Returns ``doc_id,
     n_shingles, component_id, kept`` for each row: the smallest ``doc_id``
     reachable over links, and whether it is the row's own. A text with fewer
-    words is one shingle; null and empty texts have none and stay alone.
+    words is one shingle; null and empty texts have none and stay alone. So does
+    a row without a ``doc_id``: it has no ``component_id`` and is ``kept``.
     """
     sign = _signatures(words)("text")
     signed = corpus.saved(docs.select("doc_id", sign.alias("s")).select("doc_id", "s.*"), "signatures")
-    classes = signed.where("n > 0").groupBy("n", "print").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    classes = signed.where("n > 0 AND doc_id IS NOT NULL").groupBy("n", "print").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
     members = classes.select("n", F.col("first.doc_id").alias("doc"), F.posexplode("first.bands").alias("band", "value"))
     shared = members.groupBy("band", "value").agg(F.count("*").alias("size")).where("size > 1")
     members = corpus.saved(members.join(shared, ["band", "value"]), "buckets")
@@ -266,7 +267,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     signed = signed.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
     parts = signed.select("n", "print", "part").distinct().join(named, ["n", "print"])
     return (signed.join(parts, ["n", "print", "part"], "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+            .select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

@@ -121,6 +121,14 @@ def test_partners_among_many_pages_of_one_template(spark):
     assert {i: r["component_id"] for i, r in got.items()} == {i: i - i % 2 for i in got}
 
 
+def test_rows_without_an_id_leave_near_duplicates_together(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(None, text), (3, text), (4, text), (5, text + " more"), (None, text), (None, None)]
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"], r["kept"]) for r in got if r["doc_id"]) == [(3, 3, True), (4, 3, False), (5, 3, False)]
+    assert [(r["component_id"], r["kept"]) for r in got if r["doc_id"] is None] == [(None, True)] * 3
+
+
 def test_components_of_a_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in components(chain).collect()}
