@@ -16,6 +16,8 @@ from engagekit.llm import corpus
 
 #: Levels of the tree below the token count: leading tokens that name a branch.
 DEPTH = 3
+#: Bytes from which a line is long whatever its tokens: text without spaces is a single one.
+LONG_BYTES = 30
 _FIELD = "<*>"
 
 
@@ -25,14 +27,17 @@ def template(line: Column) -> tuple[Column, Column]:
     fixed = F.trim(fixed)
     tokens = F.when(fixed == "", 0).otherwise(F.octet_length(fixed) - F.octet_length(F.replace(fixed, F.lit(" "))) + 1)
     branch = F.substring_index(fixed, " ", DEPTH)
-    return tokens, F.xxhash64(tokens, branch, fixed)
+    # Numbers alone say nothing about a template: such lines recur only as they are.
+    return tokens, F.xxhash64(tokens, branch, F.when(F.replace(fixed, F.lit(_FIELD), F.lit("")).rlike(r"\S"), fixed).otherwise(F.trim(line)))
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4) -> DataFrame:
-    """``docs`` without the lines whose template occurs in ``min_docs`` documents or more.
+    """``docs`` without the lines whose template recurs in other documents.
 
-    The first line of each template (smallest ``doc_id``, then line) stays, as
-    do lines of fewer than ``min_tokens`` tokens, which recur by chance. Adds
+    Long lines, of ``min_tokens`` tokens or 30 bytes, go from the second
+    document on. Shorter ones may recur by chance and go if they are in
+    ``min_docs`` documents or more. The first line of each template (smallest
+    ``doc_id``, then line) stays, as do blank lines. Adds
     ``n_lines`` and ``n_dropped``; all rows and other columns stay. A null text
     stays null, a text of which nothing is left is empty, and a row without a
     ``doc_id`` stays as it is.
@@ -40,12 +45,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4)
     lines = F.split("text", "\n")
     tokens, path = template(F.col("line"))
     seen = corpus.saved(docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines).alias("at", "line"))
-                        .select("doc_id", "at", tokens.alias("tokens"), path.alias("template"))
-                        .where(F.col("tokens") >= min_tokens).drop("tokens"), "lines")
+                        .select("doc_id", "at", tokens.alias("tokens"), path.alias("template"), F.octet_length(F.trim("line")).alias("bytes"))
+                        .where("tokens > 0")
+                        .select("doc_id", "at", "template", ((F.col("tokens") >= min_tokens) | (F.col("bytes") >= LONG_BYTES)).alias("long")), "lines")
     # Saved, so that Spark knows its size: few templates recur, and then the lines need no shuffle to meet them.
-    recurring = corpus.saved(seen.groupBy("template", "doc_id").agg(F.min("at").alias("at"))
-                             .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at")).alias("first"))
-                             .where(F.col("docs") >= min_docs), "recurring")
+    recurring = corpus.saved(seen.groupBy("template", "doc_id").agg(F.min("at").alias("at"), F.max("long").alias("long"))
+                             .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at")).alias("first"), F.max("long").alias("long"))
+                             .where(F.col("docs") >= F.when(F.col("long"), 2).otherwise(min_docs)).select("template", "first"), "recurring")
     dropped = (seen.join(recurring, "template").where(F.struct("doc_id", "at") != F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("at").alias("__dropped")))
     left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("__dropped", at)), "\n")

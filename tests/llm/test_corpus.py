@@ -153,6 +153,14 @@ def test_recurring_templates_keep_their_first_line(spark):
     assert got[7]["text"] is None and got[8]["text"] == "" and got[9]["text"] == "" and got[9]["n_dropped"] == 1
 
 
+def test_short_lines_go_by_documents_and_long_ones_from_the_second(spark):
+    short, unspaced, long = "All rights reserved.", "版权所有未经许可不得转载本网站的任何内容", "this sentence was copied from one page to another"
+    rows = [(i, "\n".join([f"{'abcdefg'[i] * 9}", short, "", "Yes." if i < 4 else "No.", str(i)] + [unspaced, long] * (i < 2))) for i in range(7)]
+    got = _rows(line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[0]["text"] == rows[0][1]
+    assert got[1]["text"] == "bbbbbbbbb\n\nYes.\n1" and got[6]["text"] == "ggggggggg\n\nNo.\n6"
+
+
 def test_mix_comes_near_its_targets(docs, texts):
     got = mixing.mix_sources(docs)
     assert got.count() == len(texts) and {"text", "score"} <= set(got.columns)
