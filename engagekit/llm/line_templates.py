@@ -2,9 +2,10 @@
 
 A line goes down the tree by its number of tokens and then by its leading
 tokens; tokens with digits (dates, counts, ids) are variable fields and
-count as one. Lines that end in the same leaf with the same fixed tokens are one
-template. Templates that recur across documents are boilerplate: their first
-line stays and the others are dropped.
+count as one. In each leaf, words that few of its lines have in their place are
+variable too, if enough fixed words remain. Lines with the same fixed tokens
+are one template. Templates that recur across documents are boilerplate: their
+first line stays and the others are dropped.
 """
 
 from __future__ import annotations
@@ -15,27 +16,60 @@ from pyspark.sql import functions as F
 from engagekit.llm import corpus
 
 #: Levels of the tree below the token count: leading tokens that name a branch.
-DEPTH = 3
+DEPTH = 2
+#: A word is fixed if at least one in this many lines of its leaf has it in its place.
+FIXED_ONE_IN = 10
+#: Per cent of fixed tokens that lines with other words must share; below, they are prose.
+FIXED_PERCENT = 60
+#: Documents that show words to be variable: lines that differ in words are weaker evidence than equal ones.
+VARIED_DOCS = 10
 #: Bytes from which a line is long whatever its tokens: text without spaces is a single one.
 LONG_BYTES = 30
 _FIELD = "<*>"
 
 
-def template(line: Column) -> tuple[Column, Column]:
-    """Number of tokens (between spaces) in ``line``, and its path through the tree as a hash."""
+def template(line: Column) -> tuple[Column, Column, Column]:
+    """``line`` with its fields masked, its number of tokens (between spaces), and its template as a hash."""
     fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", _FIELD)).otherwise(line)
     fixed = F.trim(fixed)
     tokens = F.when(fixed == "", 0).otherwise(F.octet_length(fixed) - F.octet_length(F.replace(fixed, F.lit(" "))) + 1)
-    branch = F.substring_index(fixed, " ", DEPTH)
     # Numbers alone say nothing about a template: such lines recur only as they are.
-    return tokens, F.xxhash64(tokens, branch, F.when(F.replace(fixed, F.lit(_FIELD), F.lit("")).rlike(r"\S"), fixed).otherwise(F.trim(line)))
+    return fixed, tokens, F.xxhash64(F.when(F.replace(fixed, F.lit(_FIELD), F.lit("")).rlike(r"\S"), fixed).otherwise(F.trim(line)))
+
+
+def varied_templates(lines: DataFrame, min_tokens: int) -> DataFrame:
+    """``template, varied``: the common template of lines that differ in some words.
+
+    ``lines`` has ``doc_id, template, leaf, tokens, fixed``. Only leaves with
+    enough lines are looked into, and there each different line once.
+    """
+    lines = lines.where(F.col("tokens") >= min_tokens)
+    leaves = corpus.saved(lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= VARIED_DOCS).select("leaf"), "leaves")
+    uses = corpus.saved(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "template", "fixed").agg(F.count("*").alias("uses")), "variants")
+    leaves = uses.groupBy("leaf").agg(F.sum("uses").alias("lines"), F.count("*").alias("variants")).where("variants > 1")
+    words = (uses.select("leaf", "uses", F.posexplode(F.split("fixed", " ")).alias("place", "word"))
+             .groupBy("leaf", F.xxhash64("place", "word").alias("word")).agg(F.sum("uses").alias("uses")).where("uses > 1"))
+    words = corpus.saved(words.join(leaves, "leaf").where(F.col("uses") * FIXED_ONE_IN >= F.col("lines"))
+                         .groupBy("leaf").agg(F.collect_list("word").alias("words")), "words")
+    general = F.transform(F.split("fixed", " "), lambda word, place: F.when(F.array_contains("words", F.xxhash64(place, word)), word).otherwise(_FIELD))
+    varied = uses.join(words, "leaf").select("template", "leaf", general.alias("general"))
+    n_fixed = F.size(F.filter("general", lambda word: word != _FIELD))
+    varied = corpus.saved(varied.where(n_fixed * 100 >= F.size("general") * FIXED_PERCENT)
+                          .select("template", F.xxhash64("leaf", "general").alias("varied")), "varied")
+    # Few lines differ in words only, so the lines need no shuffle to meet them.
+    several = varied.groupBy("varied").agg(F.count("*").alias("variants")).where("variants > 1").select("varied")
+    varied = corpus.saved(varied.join(several, "varied"), "several")
+    spread = (lines.select("doc_id", "template").join(varied, "template").select("varied", "doc_id").distinct()
+              .groupBy("varied").agg(F.count("*").alias("docs")).where(F.col("docs") >= VARIED_DOCS).select("varied"))
+    return corpus.saved(varied.join(spread, "varied").select("template", "varied"), "templates")
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4) -> DataFrame:
     """``docs`` without the lines whose template recurs in other documents.
 
     Long lines, of ``min_tokens`` tokens or 30 bytes, go from the second
-    document on. Shorter ones may recur by chance and go if they are in
+    document on, also those that differ in some words if these vary over 10
+    documents or more. Shorter ones may recur by chance and go if they are in
     ``min_docs`` documents or more. The first line of each template (smallest
     ``doc_id``, then line) stays, as do blank lines. Adds
     ``n_lines`` and ``n_dropped``; all rows and other columns stay. A null text
@@ -43,11 +77,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4)
     ``doc_id`` stays as it is.
     """
     lines = F.split("text", "\n")
-    tokens, path = template(F.col("line"))
-    seen = corpus.saved(docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines).alias("at", "line"))
-                        .select("doc_id", "at", tokens.alias("tokens"), path.alias("template"), F.octet_length(F.trim("line")).alias("bytes"))
-                        .where("tokens > 0")
-                        .select("doc_id", "at", "template", ((F.col("tokens") >= min_tokens) | (F.col("bytes") >= LONG_BYTES)).alias("long")), "lines")
+    fixed, tokens, path = template(F.col("line"))
+    seen = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines).alias("at", "line"))
+            .select("doc_id", "at", fixed.alias("fixed"), tokens.alias("tokens"), path.alias("template"), F.octet_length(F.trim("line")).alias("bytes"))
+            .where("tokens > 0").withColumn("leaf", F.xxhash64("tokens", F.substring_index("fixed", " ", DEPTH)))
+            .withColumn("long", (F.col("tokens") >= min_tokens) | (F.col("bytes") >= LONG_BYTES)).drop("bytes"))
+    seen = corpus.saved(seen, "lines")
+    seen = (seen.select("doc_id", "at", "template", "long").join(varied_templates(seen, min_tokens), "template", "left")
+            .select("doc_id", "at", F.coalesce("varied", "template").alias("template"), "long"))
     # Saved, so that Spark knows its size: few templates recur, and then the lines need no shuffle to meet them.
     recurring = corpus.saved(seen.groupBy("template", "doc_id").agg(F.min("at").alias("at"), F.max("long").alias("long"))
                              .groupBy("template").agg(F.count("*").alias("docs"), F.min(F.struct("doc_id", "at")).alias("first"), F.max("long").alias("long"))

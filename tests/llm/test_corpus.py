@@ -161,6 +161,15 @@ def test_short_lines_go_by_documents_and_long_ones_from_the_second(spark):
     assert got[1]["text"] == "bbbbbbbbb\n\nYes.\n1" and got[6]["text"] == "ggggggggg\n\nNo.\n6"
 
 
+def test_lines_that_differ_in_some_words_are_one_template(spark):
+    # Made-up names and prose.
+    names = ["".join(c) for c in zip("ABCDEFGHIJKL", "aeiouaeiouae", "lmnrstlmnrst")]
+    prose = lambda i: " ".join(["We", "saw"] + [f"{names[i]}{'xyzvw'[k]}" for k in range(5)])
+    rows = [(i, f"Posted by {name} in {name[::-1]}\n{prose(i)}") for i, name in enumerate(names)]
+    got = _rows(line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["text"] for i in range(12)] == [rows[0][1]] + [prose(i) for i in range(1, 12)]
+
+
 def test_mix_comes_near_its_targets(docs, texts):
     got = mixing.mix_sources(docs)
     assert got.count() == len(texts) and {"text", "score"} <= set(got.columns)
