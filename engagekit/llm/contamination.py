@@ -9,6 +9,7 @@ aligned within the band.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,21 @@ _IS_TEXT[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] =
 _PLACE = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Punctuation, spaces and symbols beyond ASCII, except those that stand for letters or digits.
+_MARKS = frozenset(c for c in map(chr, [*range(128, 0xD800), *range(0xF900, 0x20000)]) if unicodedata.category(c)[0] in "PZS"
+                   or unicodedata.category(c) in ("Cc", "Cf") if not any(map(str.isalnum, unicodedata.normalize("NFKC", c))))
+
+
+def folded(text: str | None) -> str | None:
+    """``text`` in one Unicode form and case, with spaces for punctuation beyond ASCII; ASCII is left to ``plain``."""
+    if text is None or text.isascii():
+        return text
+    for mark in _MARKS.intersection(text):
+        text = text.replace(mark, " ")
+    text = unicodedata.normalize("NFKC", text).casefold()
+    return unicodedata.normalize("NFKC", text)
+
+
 def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased words with one space before and between them, and the new row offsets."""
     text = _IS_TEXT[data]
@@ -67,7 +83,7 @@ class PassageIndex:
     def __init__(self, items: list[tuple[int, str]]):
         self.ids, self.passages = [], []
         for item, text in items:
-            data = np.frombuffer(text.encode(), np.uint8)
+            data = np.frombuffer(folded(text).encode(), np.uint8)
             data = plain(data, np.array([0, len(data)]))[0]
             data = np.frombuffer(data.tobytes().strip(), np.uint8)
             if len(data) >= Q:
@@ -124,7 +140,7 @@ class PassageIndex:
         """``(row, item id, edits)`` of every passage found in ``texts``."""
         if not self.passages:
             return
-        for row, data, offsets in arrays.chunks(texts):
+        for row, data, offsets in arrays.chunks(pa.array(map(folded, texts.to_pylist()), pa.large_string())):
             data, offsets = plain(data, offsets)
             best: dict[tuple[int, int], int] = {}
             for r, i, diagonal in self.regions(data, offsets):
@@ -155,7 +171,7 @@ class PassageIndex:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``leaks``: the ``benchmark`` (``item_id, text``) passages that each text contains.
 
-    Case, punctuation and white space do not count; up to 8% of a passage's
+    Case, punctuation, white space and the way accents are encoded do not count; up to 8% of a passage's
     characters may be edited. Passages with fewer than 8 characters name
     nothing and are ignored, as are null ones. Every row stays; null and empty
     texts contain nothing.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,14 @@ def test_leaks_are_found_despite_edits(spark):
     assert {i: [tuple(x) for x in r["leaks"]] for i, r in got.items()} == {1: [(9, 0)], 2: [(9, 2)], 3: [], 4: [], 5: [], 6: []}
 
 
+def test_leaks_are_found_in_any_case_and_accent_encoding(spark):
+    passage = "L'élève préféré a répété : « où êtes-vous allés cet été, à l'école ou à la forêt ? » Straße, señor, año…"
+    texts = [passage, passage.upper(), unicodedata.normalize("NFD", passage), passage.replace(" ", "\u00a0").replace("'", "’").replace("-", "–")]
+    got = _rows(contamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                         spark.createDataFrame([(9, passage)], "item_id long, text string")))
+    assert [[tuple(x) for x in got[i]["leaks"]] for i in range(4)] == [[(9, 0)]] * 4
+
+
 def test_recurring_templates_keep_their_first_line(spark):
     line = "Page {} of the printed edition"
     rows = [(i, f"own line number {chr(97 + i) * 5} here\n" + line.format(i)) for i in range(6)] + [(7, None), (8, ""), (9, line.format(3))]
