@@ -178,11 +178,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     blocks = int((benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
-    found = []
+    # Leaks depend on the text alone; equal texts look them up together.
+    key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    found = None
     for block in range(blocks):
         chosen = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        found.append(PassageIndex([tuple(r) for r in chosen.collect()]).column(F.col("text")))
-    return docs.withColumn("leaks", F.array_sort(F.concat(*found)))
+        leaks = PassageIndex([tuple(r) for r in chosen.collect()]).column(F.col("text"))
+        if blocks == 1:
+            return docs.withColumn("leaks", F.array_sort(leaks))
+        # Written before the next index is built, so that tasks hold one at a time.
+        hits = corpus.saved(docs.select(key.alias("__key"), leaks.alias("leaks")).where(F.size("leaks") > 0).distinct(), "leaks")
+        found = hits if found is None else found.unionByName(hits)
+    found = found.groupBy("__key").agg(F.array_sort(F.flatten(F.collect_list("leaks"))).alias("leaks"))
+    return (docs.withColumn("__key", key).join(found, "__key", "left")
+            .select(*docs.columns, F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks")))
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

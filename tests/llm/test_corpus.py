@@ -154,6 +154,17 @@ def test_leaks_are_found_in_any_case_and_accent_encoding(spark):
     assert [[tuple(x) for x in got[i]["leaks"]] for i in range(4)] == [[(9, 0)]] * 4
 
 
+def test_a_large_benchmark_is_searched_one_index_at_a_time(spark, monkeypatch):
+    items = [(i, " ".join(f"{'abcdefgh'[i]}{k}{'xyz'[k % 3]}" for k in range(30))) for i in range(8)]
+    rows = [(1, items[0][1] + " and " + items[5][1]), (2, items[3][1]), (2, "nothing"), (None, items[3][1]), (4, None)]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(str, contamination.find_leaks(docs, benchmark).collect()))
+    monkeypatch.setattr(contamination, "BLOCK_CHARS", 300)
+    searched = contamination.find_leaks(docs, benchmark)
+    assert sorted(map(str, searched.collect())) == whole
+    assert "EvalPython" not in searched._jdf.queryExecution().toString()
+
+
 def test_recurring_templates_keep_their_first_line(spark):
     line = "Page {} of the printed edition"
     rows = [(i, f"own line number {chr(97 + i) * 5} here\n" + line.format(i)) for i in range(6)] + [(7, None), (8, ""), (9, line.format(3))]
