@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from engagekit.llm import corpus
 
-#: Words in an anchor and in its inner runs; 2 of 15 runs become anchors.
-ANCHOR_WORDS = 16
+#: Words in an anchor and in its inner runs; 2 of 4 runs become anchors.
+ANCHOR_WORDS = 5
 INNER_WORDS = 2
 #: Words in a block; an anchor may move by up to a block.
 BLOCK_WORDS = 64
@@ -37,8 +37,8 @@ def _entry(run: Column, block: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The anchors of ``text``, each a hash and a block number in one long.
 
-    In a text with fewer words than an anchor, each word is one; null and
-    empty texts have none.
+    In a text too short to have an anchor, each word is one; null and empty
+    texts have none.
     """
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
     inner = ANCHOR_WORDS - INNER_WORDS
@@ -51,8 +51,9 @@ def fingerprint(text: Column) -> Column:
 
     def anchors(word: Column) -> Column:
         runs = F.zip_with(word, F.slice(word, 2, F.greatest(F.size(word), F.lit(1))), lambda a, b: F.xxhash64(a, b))
-        return (F.when(F.size(word) >= ANCHOR_WORDS, _bind(runs, lambda r: F.array_distinct(chosen(word, r))))
-                .otherwise(F.array_distinct(F.transform(word, lambda w: _entry(w, F.lit(0))))))
+        found = F.when(F.size(word) >= ANCHOR_WORDS, _bind(runs, lambda r: F.array_distinct(chosen(word, r))))
+        each = F.array_distinct(F.transform(word, lambda w: _entry(w, F.lit(0))))
+        return _bind(found, lambda f: F.when(F.size(f) > 0, f).otherwise(each))
 
     return _bind(F.transform(words, lambda w: F.xxhash64(w)), anchors)
 

@@ -245,6 +245,18 @@ def test_fingerprints_of_edited_copies(docs, texts):
     assert got[0]["anchors"] == got[25 * 3]["anchors"]
 
 
+def test_short_and_often_edited_texts_have_telling_fingerprints(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    short = [text(f"t{k}l{n}w", n) for n in range(1, 30) for k in range(5)]
+    long = text("w", 300)
+    edited = " ".join("x" if i % 15 == 7 else w for i, w in enumerate(long.split(" ")))
+    rows = spark.createDataFrame([(t, t) for t in short] + [(long, edited)], "text string, other string")
+    got = rows.select("text", fingerprints.fingerprint(F.col("text")).alias("a"), fingerprints.fingerprint(F.col("other")).alias("b"))
+    got = got.withColumn("near", fingerprints.likeness(F.col("a"), F.col("b"))).collect()
+    assert all(r["a"] for r in got) and len({tuple(r["a"]) for r in got}) == len(got)
+    assert 0.4 < next(r["near"] for r in got if r["text"] == long) < 0.9
+
+
 @pytest.mark.parametrize("job", [
     passages.remove_repeated_passages, byte_repeats.remove_repeated_strings, near_duplicates.group_near_duplicates, mixing.mix_sources,
     line_templates.drop_repeated_lines, personal_data.find_personal_data, fingerprints.compare_with_edits])
