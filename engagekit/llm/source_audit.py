@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,26 +65,38 @@ def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _run(block)
 
 
-def _whole_terms(batches: Iterator[pa.RecordBatch], keys: list[str], sums: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Sorted rows with equal ``keys`` added up, in tables that cut no term, with the rows of each term."""
-    left: list[pa.Table] = []
+def _starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Rows of a sorted table that differ from the one before in ``keys``."""
+    new = np.arange(len(table)) == 0
+    for name in keys:
+        column = table[name].combine_chunks()
+        new[1:] |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+    return np.flatnonzero(new)
+
+
+def _whole_terms(batches: Iterator[pa.RecordBatch], sums: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by ``lang, term, source``, equal ones added up, in tables that cut no term, with the first row of each term."""
+    keys, left = ["lang", "term", "source"], []
     for batch in batches:
-        merged = pa.concat_tables([*left, pa.Table.from_batches([batch])]).group_by(keys, use_threads=False)
-        merged = merged.aggregate([(name, "sum") for name in sums]).rename_columns([*keys, *sums])
-        rows = merged.group_by(["lang", "term"], use_threads=False).aggregate([([], "count_all")])["count_all"].to_numpy()
-        if len(rows) > 1:
-            yield merged.slice(0, len(merged) - rows[-1]), rows[:-1]
-        left = [merged.slice(len(merged) - rows[-1])] if len(rows) else []
+        table = pa.concat_tables([*left, pa.Table.from_batches([batch]).select([*keys, *sums])])
+        if not len(table):
+            continue
+        starts = _starts(table, keys)
+        table = pa.table({name: table[name].take(starts) if name in keys else np.add.reduceat(table[name].to_numpy(), starts) for name in table.column_names})
+        first = _starts(table, keys[:2])
+        if len(first) > 1:
+            yield table.slice(0, first[-1]), first[:-1]
+        left = [table.slice(first[-1])]
     if left:
-        yield left[0], np.array([len(left[0])])
+        yield left[0], np.array([0])
 
 
 def _frequencies(min_docs: int):
     """Merges the sorted runs of a shard; terms in fewer than ``min_docs`` documents of a language go."""
 
     def merge(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, rows in _whole_terms(runs, ["lang", "term", "source"], ["uses", "docs"]):
-            first = np.concatenate([[0], np.cumsum(rows)[:-1]])
+        for table, first in _whole_terms(runs, ["uses", "docs"]):
+            rows = np.diff(first, append=len(table))
             kept = np.repeat(np.add.reduceat(table["docs"].to_numpy(), first) >= min_docs, rows)
             is_first = np.zeros(len(table), np.int64)
             is_first[first] = 1
@@ -108,10 +121,11 @@ def _added_up(keys: list[np.ndarray], values: list[np.ndarray]) -> tuple[np.ndar
 def shared_term_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What terms that two sources share add to a distance that was taken as if they shared none.
 
-    Rows are sorted by ``lang, term``; ``p`` is the term's share of the source and
+    Rows are sorted by ``lang, term, source``; ``p`` is the term's share of the source and
     ``absent`` the share of a term that the source lacks.
     """
-    for table, rows in _whole_terms(batches, ["lang", "term", "source"], ["p", "absent"]):
+    for table, first in _whole_terms(batches, ["p", "absent"]):
+        rows = np.diff(first, append=len(table))
         p, absent = table["p"].to_numpy(), table["absent"].to_numpy()
         term = np.repeat(np.arange(len(rows)), rows)
         groups = table.select(["lang", "source"]).group_by(["lang", "source"], use_threads=False).aggregate([])
@@ -126,8 +140,8 @@ def shared_term_corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             if sum(map(len, keys)) > BLOCK_PAIRS:
                 keys, values = map(lambda x: [x], _added_up(keys, values))
         key, total = _added_up(keys, values)
-        first, second = groups.take(key // len(place)), groups.take(key % len(place))
-        yield from pa.table({"lang": first["lang"], "source": first["source"], "other": second["source"], "value": total}).combine_chunks().to_batches()
+        one, other = groups.take(key // len(place)), groups.take(key % len(place))
+        yield from pa.table({"lang": one["lang"], "source": one["source"], "other": other["source"], "value": total}).combine_chunks().to_batches()
 
 
 def _share(uses: Column, total: Column) -> Column:
@@ -182,7 +196,7 @@ def audit_sources(docs: DataFrame, min_docs: int = 3, top_terms: int = 200) -> D
     against = against.groupBy("lang", "source", "other").agg(forth.alias("forth"), back.alias("back"))
     both = F.explode(F.array(F.struct("source", "other", F.col("forth").alias("value")),
                              F.struct(F.col("other").alias("source"), F.col("source").alias("other"), F.col("back").alias("value"))))
-    shared = (shares.select("lang", "term", "source", "p", "absent").repartition("lang", "term").sortWithinPartitions("lang", "term")
+    shared = (shares.select("lang", "term", "source", "p", "absent").repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
               .mapInArrow(shared_term_corrections, "lang string, source string, other string, value long"))
     pairs = (against.select("lang", both.alias("pair")).select("lang", "pair.*").unionByName(shared)
              .groupBy("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item")).agg(F.sum("value").alias("value"))
