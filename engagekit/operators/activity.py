@@ -199,3 +199,35 @@ def segment_progress(days: DataFrame, profiles: DataFrame, start, as_of) -> Data
                     F.col("target").cast("long").alias("target"),
                     pace_from_zero(F.col("target"), days_in_month("ds"), F.dayofmonth("ds")).alias("pace"),
                     pct_half_up(F.col("mtd"), F.col("target")).alias("completion_pct")))
+
+
+def monthly_flow(days: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``(is_total, segment, month, active, new_users, stayed, came_back, lost)`` for every month of the log.
+
+    A user's active month is looked at beside the one before and the one after,
+    and each month without the next one also counts as a loss in the month that
+    follows. So every user is read once, as one row per active month, and a month
+    in which nobody was active still shows who was lost.
+    """
+    by_user = Window.partitionBy("id").orderBy("month")
+    months = (days.select("id", month_start("app_date").alias("month")).distinct()
+              .withColumn("_before", F.lag("month").over(by_user)).withColumn("_after", F.lead("month").over(by_user)))
+    following = F.add_months("month", 1)
+    kind = (F.when(F.col("_before").isNull(), "new_users")
+            .when(F.col("_before") == F.add_months("month", -1), "stayed").otherwise("came_back"))
+    here = F.struct("month", kind.alias("kind"))
+    gone = F.struct(following.alias("month"), F.lit("lost").alias("kind"))
+    steps = F.when(F.col("_after") == following, F.array(here)).otherwise(F.array(here, gone))
+    branches = profiles.where(F.col("sub_branch").isNotNull()).select("id", F.col("sub_branch").alias("_branch"))
+    kinds = ("new_users", "stayed", "came_back", "lost")
+    counts = (months.join(branches, "id", "left").select("_branch", F.inline(steps))
+              .groupBy("_branch", "month").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds]))
+    total = F.struct(F.lit(True).alias("is_total"), F.lit("").alias("segment"))
+    branch = F.struct(F.lit(False).alias("is_total"), F.col("_branch").alias("segment"))
+    both = F.when(F.col("_branch").isNull(), F.array(total)).otherwise(F.array(total, branch))
+    flow = (counts.select(F.inline(both), "month", *kinds)
+            .groupBy(*SEGMENT_KEYS, "month").agg(*[F.sum(k).alias(k) for k in kinds]))
+    first, last = month_start(F.min("app_date")), month_start(F.max("app_date"))
+    calendar = days.agg(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return (segments(profiles).crossJoin(calendar).join(flow, [*SEGMENT_KEYS, "month"], "left").fillna(0, kinds)
+            .select(*SEGMENT_KEYS, "month", (F.col("new_users") + F.col("stayed") + F.col("came_back")).alias("active"), *kinds))

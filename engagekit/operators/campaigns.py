@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from engagekit.functions.dates import day_spine
 from engagekit.session import shared_dir
 
 CONTROL_GROUP = "对照组"  # name of the control group in campaign plans
@@ -278,3 +279,36 @@ def group_outcomes(plan: DataFrame, groups: DataFrame, activity: DataFrame, orde
                     F.coalesce("active_members", F.lit(0)).cast("long").alias("active_members"),
                     F.coalesce("ordering_members", F.lit(0)).cast("long").alias("ordering_members"),
                     F.coalesce(F.col("order_amount").cast("decimal(28,2)"), zero).alias("order_amount")))
+
+
+def daily_report(plan: DataFrame, groups: DataFrame, activity: DataFrame, start, end,
+                 goal: str = "首要目标", goal_name: str = "启动", control: str = CONTROL_GROUP) -> DataFrame:
+    """The report rows of every planned group and day from ``start`` to ``end``.
+
+    A member completes the goal on the first day in that range on which they open
+    the app; completions are running counts of these first days, so each member
+    meets their activity once, whatever the number of days. ``lift`` is the
+    completion rate less that of the control group on the same day, with a 95%
+    interval for the difference of two rates.
+    """
+    lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
+    keys = ["operation_id", "group_name"]
+    opened = activity.where(F.col("app_date").between(lo, hi)).groupBy("id").agg(F.min("app_date").alias("date"))
+    new = group_members(groups).join(opened, "id").groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("_new"))
+    spine = day_spine(group_sizes(plan, groups).withColumn("_lo", lo).withColumn("_hi", hi), "_lo", "_hi", "date", keep=(*keys, "members"))
+    so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    series = (spine.join(new, [*keys, "date"], "left")
+              .withColumn("_done", F.coalesce(F.sum("_new").over(so_far), F.lit(0)))
+              .withColumn("_rate", F.when(F.col("members") > 0, F.col("_done") / F.col("members")).otherwise(0.0)))
+    is_control = F.col("group_name") == control
+    whole_operation = Window.partitionBy("operation_id", "date")
+    for value in ("members", "_rate"):
+        series = series.withColumn(f"_control{value}", F.max(F.when(is_control, F.col(value))).over(whole_operation))
+    p, n, q, m = (F.col(c) for c in ("_rate", "members", "_control_rate", "_controlmembers"))
+    comparable = ~is_control & (n > 0) & (m > 0)
+    margin = F.lit(1.96) * F.sqrt(p * (1 - p) / n + q * (1 - q) / m)
+    return series.select(
+        "date", F.lit(goal).alias("goal"), F.lit(goal_name).alias("goal_name"), p.alias("target_completion_rate"),
+        n.cast("long").alias("p_customer_num"), n.cast("long").alias("p_plan_trigger_num"), F.col("_done").cast("long").alias("target_completion_num"),
+        F.col("group_name").alias("group"), "operation_id",
+        F.when(comparable, p - q).alias("lift"), F.when(comparable, p - q - margin).alias("lift_low"), F.when(comparable, p - q + margin).alias("lift_high"))

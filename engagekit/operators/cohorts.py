@@ -253,3 +253,18 @@ def monthly_kpis(days: DataFrame, members: DataFrame) -> DataFrame:
                     F.col("returned").cast("long").alias("returned"),
                     F.when(F.col("prev_new_users") > 0,
                            F.col("returned") / F.col("prev_new_users")).alias("return_rate")))
+
+
+def not_returned(members: DataFrame, days: DataFrame, as_of, horizon: int = max(HORIZONS)) -> DataFrame:
+    """``(cohort, id, window_end, last_active)``: members of open cohorts not back by ``as_of``.
+
+    A cohort is open while its window of ``horizon`` months contains ``as_of``.
+    ``days`` are reduced to each user's last active day first; a member is back if
+    that lies in the window. ``last_active`` is null for users never active.
+    """
+    day = F.lit(as_of).cast("date")
+    start, end = _window(F.lit(horizon))
+    last = days.where(F.col("app_date") <= day).groupBy("id").agg(F.max("app_date").alias("last_active"))
+    return (members.where(day.between(start, end)).join(last, "id", "left")
+            .where(F.col("last_active").isNull() | (F.col("last_active") < start))
+            .select("cohort", "id", end.alias("window_end"), "last_active"))

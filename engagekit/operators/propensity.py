@@ -11,8 +11,9 @@ regularised logistic regression is the simpler alternative.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -44,23 +45,49 @@ def _pipeline(feats: list[str], model: str, seed: int) -> Pipeline:
     raise ValueError(f"unknown model {model!r}: use 'forest' or 'logistic'")
 
 
-def out_of_fold_scores(table: DataFrame, seed: int = 17, folds: int = 5, model: str = "forest") -> DataFrame:
-    """``(id, label, score)``: each user's score from the model fitted without their fold."""
+def _numbers(table: DataFrame, feats: Sequence[str], *others: F.Column | str) -> DataFrame:
+    return table.select("id", *others, *[F.col(c).cast("double").alias(c) for c in feats]).fillna(0.0, list(feats))
+
+
+def _fold(seed: int, folds: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(folds))
+
+
+def fit_folds(table: DataFrame, seed: int = 17, folds: int = 5, model: str = "forest") -> list[PipelineModel]:
+    """A model for each fold of users, fitted on the rows of all other folds."""
     feats = feature_columns(table)
-    data = (table.select("id", F.col("label").cast("int").alias("label"),
-                         *[F.col(c).cast("double").alias(c) for c in feats])
-            .fillna(0.0, feats)
-            .withColumn("_fold", F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(folds))))
+    data = _numbers(table, feats, F.col("label").cast("int").alias("label"))
     pipeline = _pipeline(feats, model, seed)
-    scored = []
-    for k in range(folds):
-        fitted = pipeline.fit(data.where(F.col("_fold") != k))
-        scored.append(fitted.transform(data.where(F.col("_fold") == k))
-                      .select("id", "label", vector_to_array("_p")[1].alias("score")))
-    out = scored[0]
-    for part in scored[1:]:
-        out = out.unionByName(part)
-    return out
+    return [pipeline.fit(data.where(_fold(seed, folds) != k)) for k in range(folds)]
+
+
+def score_folds(models: Sequence[PipelineModel], table: DataFrame, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
+    """``(id, keep..., score)``: each row's score from the model fitted without that user's fold.
+
+    A user outside the training rows belongs to a fold just as well. ``seed`` is
+    the one that the models were fitted with.
+    """
+    feats = models[0].stages[0].getInputCols()
+    data = _numbers(table, feats, *keep)
+    scored = [fitted.transform(data.where(_fold(seed, len(models)) == k)).select("id", *keep, vector_to_array("_p")[1].alias("score"))
+              for k, fitted in enumerate(models)]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def save_models(models: Sequence[PipelineModel], path: str) -> None:
+    """Save the models of all folds in new folders under ``path``."""
+    for k, fitted in enumerate(models):
+        fitted.save(f"{path}/fold-{k}")
+
+
+def load_models(path: str, folds: int = 5) -> list[PipelineModel]:
+    return [PipelineModel.load(f"{path}/fold-{k}") for k in range(folds)]
+
+
+def out_of_fold_scores(table: DataFrame, seed: int = 17, folds: int = 5, model: str = "forest") -> DataFrame:
+    """``(id, label, score)``: each user's score from the model fitted without their fold."""
+    labelled = table.withColumn("label", F.col("label").cast("int"))
+    return score_folds(fit_folds(table, seed, folds, model), labelled, seed, keep=["label"])
 
 
 def roc_auc(scores: DataFrame) -> float:

@@ -92,6 +92,16 @@ def mau_dashboard_refresh(spark: SparkSession, data_dir: str, as_of: str = "2022
     return stored.select("branch", "is_total", "ds", "dau", "mtd", "target", "pace", "completion_pct")
 
 
+def monthly_user_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why active users changed from month to month, for all users and every branch.
+
+    ``(branch, month, active, new_users, stayed, came_back, lost)``.
+    """
+    t = Tables(spark, data_dir)
+    flow = act.monthly_flow(act.user_days(t.activity), t.user_profiles)
+    return flow.select(act.branch_column(), "month", "active", "new_users", "stayed", "came_back", "lost")
+
+
 # DuckDB statements of the same results over the tables as views, written the
 # direct way (one distinct count per day or period) as a check of the
 # first-seen plans above.
@@ -203,3 +213,25 @@ FROM t
 ACTIVE_DAYS_SQL = """
 SELECT DISTINCT app_date AS ds FROM activity WHERE app_date BETWEEN DATE '2021-01-01' AND DATE '2022-06-30'
 """
+
+MONTHLY_USER_FLOW_SQL = """
+WITH um AS (SELECT DISTINCT a.id, date_trunc('month', a.app_date)::DATE AS month, p.sub_branch
+            FROM activity a LEFT JOIN user_profiles p ON p.id = a.id),
+seg AS (SELECT NULL::VARCHAR AS branch, TRUE AS is_total, id, month FROM um
+        UNION ALL SELECT sub_branch, FALSE, id, month FROM um WHERE sub_branch IS NOT NULL),
+segments AS (SELECT NULL::VARCHAR AS branch, TRUE AS is_total
+             UNION ALL SELECT DISTINCT sub_branch, FALSE FROM user_profiles WHERE sub_branch IS NOT NULL),
+months AS (SELECT unnest(generate_series((SELECT min(month) FROM um), (SELECT max(month) FROM um), INTERVAL 1 MONTH))::DATE AS month),
+f AS (SELECT branch, is_total, month, count(*) AS active,
+             count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM um b WHERE b.id = seg.id AND b.month < seg.month)) AS new_users,
+             count(*) FILTER (WHERE EXISTS (SELECT 1 FROM um b WHERE b.id = seg.id AND b.month = seg.month - INTERVAL 1 MONTH)) AS stayed
+      FROM seg GROUP BY ALL),
+l AS (SELECT branch, is_total, (month + INTERVAL 1 MONTH)::DATE AS month, count(*) AS lost FROM seg
+      WHERE NOT EXISTS (SELECT 1 FROM um b WHERE b.id = seg.id AND b.month = seg.month + INTERVAL 1 MONTH) GROUP BY ALL)
+SELECT s.branch, m.month, coalesce(f.active, 0)::BIGINT AS active, coalesce(f.new_users, 0)::BIGINT AS new_users,
+       coalesce(f.stayed, 0)::BIGINT AS stayed, coalesce(f.active - f.new_users - f.stayed, 0)::BIGINT AS came_back,
+       coalesce(l.lost, 0)::BIGINT AS lost
+FROM segments s CROSS JOIN months m
+LEFT JOIN f ON f.is_total = s.is_total AND f.branch IS NOT DISTINCT FROM s.branch AND f.month = m.month
+LEFT JOIN l ON l.is_total = s.is_total AND l.branch IS NOT DISTINCT FROM s.branch AND l.month = m.month
+"""

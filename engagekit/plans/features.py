@@ -90,6 +90,34 @@ def listed_modules(spark: SparkSession, data_dir: str) -> list[str]:
     return sorted(r.module for r in rows if r.module not in feat.UNLISTED_MODULES)
 
 
+def feature_families(spark: SparkSession, data_dir: str, start: str, end: str,
+                     operation_id: int = TREATED_OPERATION) -> list[DataFrame]:
+    """One table per feature family over the window, each with a row per ``id``."""
+    t = Tables(spark, data_dir)
+    modules = feat.wide_shares(feat.module_shares(t.activity, t.event_modules, start, end),
+                               listed_modules(spark, data_dir))
+    treated = feat.treated_in(t.campaign_groups, operation_id)
+    return [
+        modules,
+        feat.weekday_shares(t.activity, start, end),
+        feat.event_shares(t.activity, start, end),
+        feat.last_activity_gap(t.activity, start, end),
+        feat.order_category_totals(t.trade_orders, treated, start, end),
+    ]
+
+
+def scoring_table(spark: SparkSession, data_dir: str, cutoff: str, start: str,
+                  operation_id: int = TREATED_OPERATION) -> DataFrame:
+    """The features of ``training_table_build`` for every user with a balance at ``cutoff``, without labels.
+
+    Activity and orders count from ``start`` to ``cutoff``.
+    """
+    t = Tables(spark, data_dir)
+    snapshot = feat.balance_snapshot(t.balances, cutoff).drop("bal_date")
+    base = feat.encode_profile(t.user_profiles, cutoff).join(snapshot, "id")
+    return feat.training_table(base, feature_families(spark, data_dir, start, cutoff, operation_id))
+
+
 def training_table_build(spark: SparkSession, data_dir: str, cutoff: str = PROFILE_CUTOFF,
                          start: str = TRAIN_START, end: str = TRAIN_END,
                          operation_id: int = TREATED_OPERATION, store: str | None = None) -> DataFrame:
@@ -103,17 +131,7 @@ def training_table_build(spark: SparkSession, data_dir: str, cutoff: str = PROFI
     store = store or new_run_dir(spark, "training_table")
     t = Tables(spark, data_dir)
     base = user_base_table_build(spark, data_dir, cutoff, store)
-    modules = feat.wide_shares(feat.module_shares(t.activity, t.event_modules, start, end),
-                               listed_modules(spark, data_dir))
-    families = [
-        modules,
-        feat.weekday_shares(t.activity, start, end),
-        feat.event_shares(t.activity, start, end),
-        feat.last_activity_gap(t.activity, start, end),
-        feat.order_category_totals(t.trade_orders, feat.treated_in(t.campaign_groups, operation_id),
-                                   start, end),
-    ]
-    table = feat.training_table(base, families)
+    table = feat.training_table(base, feature_families(spark, data_dir, start, end, operation_id))
     return save_table(table, f"{store}/training_table")
 
 

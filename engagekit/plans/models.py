@@ -1,11 +1,14 @@
-"""Modelling jobs: stand-in profiles and out-of-fold propensity scores."""
+"""Modelling jobs: stand-in profiles, out-of-fold propensity scores, and scores for all customers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from engagekit.operators import propensity, synthetic
-from engagekit.plans.features import training_table_build
+from engagekit.plans.features import scoring_table, training_table_build
+from engagekit.session import new_run_dir
+from engagekit.sources.sinks import replace_partitions
 from engagekit.sources.tables import Tables
 
 DEFAULT_SEED = 20220701
@@ -25,3 +28,22 @@ def label_propensity_model(spark: SparkSession, data_dir: str, seed: int = 17, f
     """
     table = training_table_build(spark, data_dir, store=store)
     return propensity.out_of_fold_scores(table, seed=seed, folds=folds, model=model)
+
+
+def propensity_scoring_run(spark: SparkSession, data_dir: str, cutoff: str = "2022-05-31", start: str = "2021-12-01",
+                           seed: int = 17, folds: int = 5, store: str | None = None) -> DataFrame:
+    """Score all customers with a balance at ``cutoff`` by the propensity model: ``(id, score)``.
+
+    The model is fitted on the training table once for each fold of users, saved,
+    and read back for scoring; a user who was trained on is scored by the model that
+    left them out. Scores are stored by cutoff, and a rerun replaces those of its
+    own.
+    """
+    store = store or new_run_dir(spark, "propensity")
+    table = training_table_build(spark, data_dir, store=store)
+    fitted = new_run_dir(spark, "propensity_models")
+    propensity.save_models(propensity.fit_folds(table, seed, folds), fitted)
+    scores = propensity.score_folds(propensity.load_models(fitted, folds), scoring_table(spark, data_dir, cutoff, start), seed)
+    day = F.lit(cutoff).cast("date")
+    stored = replace_partitions(scores.withColumn("cutoff", day), f"{store}/scores", ["cutoff"])
+    return stored.where(F.col("cutoff") == day).select("id", "score")
