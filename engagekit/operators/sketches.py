@@ -4,8 +4,7 @@ HLL sketches of user ids (``hll_sketch_agg``) are the compact, additive summary
 of a log: a month is the union of its days, and a total that of its branches
 (``hll_union_agg``), so longer periods never rescan events and a late day only
 replaces its own sketch. With ``lg_k = 16`` the relative standard error is about
-0.4%, and small sets are counted almost exactly. Retention needs the users that
-two sets share, which theta sketches estimate.
+0.4%, and small sets are counted almost exactly.
 """
 
 from __future__ import annotations
@@ -65,21 +64,19 @@ def approx_cohort_retention(members: DataFrame, activity: DataFrame, horizons: S
                             lg_k: int = LG_K) -> DataFrame:
     """``(horizon, cohort, size_estimate, retained_estimate, rate_estimate)`` from sketches.
 
-    One theta sketch per cohort and one per month of activity; no user-level
-    join. Retained users are the intersection of a cohort with the union of its
-    window's months. Its relative error is about the root of the active users
-    per retained one over ``2 ** lg_k``: 2% for a cohort of 1 in 30.
+    Each cohort has one sketch of its members and one of those active in each
+    month of its window. Activity meets the members as one row per user and month:
+    sketches of a small cohort and of all active users, intersected, would be off
+    by more than the cohort. Horizons are unions of months, so a further month
+    only adds its own sketches.
     """
-    sizes = members.groupBy("cohort").agg(F.theta_sketch_agg("id", lg_k).alias("_members"))
-    active = activity.groupBy(month_start("app_date").alias("month")).agg(F.theta_sketch_agg("id", lg_k).alias("_active"))
-    windows = (sizes.select("cohort", F.explode(F.array(*map(F.lit, sorted(horizons)))).alias("horizon"))
-               .withColumn("month", F.explode(F.sequence(F.lit(1), F.col("horizon"))))
-               .withColumn("month", F.add_months("cohort", F.col("month"))))
-    returned = (windows.join(active, "month", "left").groupBy("horizon", "cohort")
-                .agg(F.theta_union_agg("_active", lg_k).alias("_active")))
-    size = F.theta_sketch_estimate("_members").cast("double")
-    retained = F.theta_sketch_estimate(F.theta_intersection("_members", "_active")).cast("double")
-    return (returned.join(sizes, "cohort")
-            .select(F.col("horizon").cast("int").alias("horizon"), "cohort", size.alias("size_estimate"),
-                    F.coalesce(retained, F.lit(0.0)).alias("retained_estimate"))
-            .withColumn("rate_estimate", F.col("retained_estimate") / F.col("size_estimate")))
+    sizes = members.groupBy("cohort").agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double").alias("size_estimate"))
+    months = activity.select("id", month_start("app_date").alias("month")).distinct()
+    after = F.months_between("month", "cohort").cast("int")
+    returned = (members.join(months, "id").withColumn("after", after).where(F.col("after").between(1, max(horizons)))
+                .groupBy("cohort", "after").agg(F.hll_sketch_agg("id", lg_k).alias("sketch"))
+                .withColumn("horizon", F.explode(F.array(*map(F.lit, sorted(horizons))))).where("after <= horizon"))
+    grid = sizes.withColumn("horizon", F.explode(F.array(*map(F.lit, sorted(horizons)))))
+    return (grid.join(estimate(returned, ["horizon", "cohort"], name="retained_estimate"), ["horizon", "cohort"], "left").fillna(0.0, ["retained_estimate"])
+            .select(F.col("horizon").cast("int").alias("horizon"), "cohort", "size_estimate", "retained_estimate",
+                    (F.col("retained_estimate") / F.col("size_estimate")).alias("rate_estimate")))

@@ -18,16 +18,20 @@ KEYS = act.SEGMENT_KEYS
 FORECAST_COLUMNS = ["branch", "ds", "y", "yhat", "yhat_lower", "yhat_upper"]
 
 
-def segment_series(spark: SparkSession, data_dir: str, start=SERIES_START) -> DataFrame:
+def segment_series(spark: SparkSession, data_dir: str, start=SERIES_START, known: tuple | None = None) -> DataFrame:
     """``(is_total, segment, ds, y)``: DAU of all users and of each branch, 0 on empty days.
 
-    Runs from ``start`` to the last day of the log for every segment.
+    Runs from ``start`` to the last day of the log for every segment. The days from
+    the first to the second date of ``known`` are left out, and not read either.
     """
     t = Tables(spark, data_dir)
     activity = t.activity.where(F.col("app_date") >= F.lit(start).cast("date"))
-    dau = act.segment_daily_users(act.user_days(activity), t.user_profiles).select(*KEYS, "ds", "dau")
     last_day = activity.agg(F.max("app_date")).scalar()
-    return fc.dense_series(dau, act.segments(t.user_profiles), start, end_col=last_day, by=KEYS)
+    if known:
+        activity = activity.where(~F.col("app_date").between(*map(F.lit, known)))
+    dau = act.segment_daily_users(act.user_days(activity), t.user_profiles).select(*KEYS, "ds", "dau")
+    series = fc.dense_series(dau, act.segments(t.user_profiles), start, end_col=last_day, by=KEYS)
+    return series.where(~F.col("ds").between(*map(F.lit, known))) if known else series
 
 
 def _report(forecasts: DataFrame) -> DataFrame:
@@ -68,9 +72,23 @@ def later_forecasts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def forecast_increment(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Append the forecasts after each segment's last stored day to the store at ``path``; return the store."""
+    """Append the forecasts after each segment's last stored day to the store at ``path``; return the store.
+
+    Days that every segment has in the store keep their stored counts, so only
+    the others are read from the log. If the store lacks a segment, all are counted
+    from the start.
+    """
     stored = spark.read.parquet(path)
-    return append_rows(later_forecasts(stored, walk_forward_forecast(spark, data_dir)), path)
+    keys = [F.col("branch").isNull().alias("is_total"), F.coalesce("branch", F.lit("")).alias("segment")]
+    counts = stored.select(*keys, "ds", "y")
+    spans = counts.groupBy(*KEYS).agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
+    known = spans.agg(F.max("lo"), F.min("hi")).first()
+    unknown = act.segments(Tables(spark, data_dir).user_profiles).join(spans, KEYS, "left_anti")
+    if known[0] is None or known[0] > known[1] or not unknown.isEmpty():
+        series = segment_series(spark, data_dir)
+    else:
+        series = segment_series(spark, data_dir, known=tuple(known)).unionByName(counts.where(F.col("ds").between(*map(F.lit, known))))
+    return append_rows(later_forecasts(stored, _report(fc.trend_forecast(series, KEYS))), path)
 
 
 def refresh_series(spark: SparkSession, data_dir: str, start: str, path: str) -> DataFrame:

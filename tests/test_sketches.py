@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
+from engagekit.operators import sketches as operators
 from engagekit.plans import active_users, retention, sketches
 
 
@@ -57,7 +58,11 @@ def test_segment_estimates_within_bounds(spark):
     assert all(_within(est[k], exact[k], 0.05, 3, 60) for k in exact)
 
 
-def test_cohort_plan_joins_no_users(spark):
-    plan = sketches.approx_cohort_retention(spark, sf_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
-    joins = [line for line in plan.splitlines() if "Join " in line]
-    assert joins and not any("(id#" in line for line in joins)
+def test_a_small_cohort_among_millions_of_users(spark):
+    # 4,000 members, every other one back in the month after, among 4 million active users.
+    day = F.lit("2022-02-10").cast("date")
+    members = spark.range(4000).select(F.lit("2022-01-01").cast("date").alias("cohort"), "id")
+    active = spark.range(4_000_000).where("id >= 4000 OR id % 2 = 0").select("id", day.alias("app_date"))
+    got = operators.approx_cohort_retention(members, active).collect()
+    assert sorted(r.horizon for r in got) == [1, 2, 3]
+    assert all(_within(r.size_estimate, 4000, 0.05, 0, 0) and _within(r.retained_estimate, 2000, 0.05, 0, 0) for r in got)
