@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
+import re
+import struct
 import unicodedata
+import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from engagekit.llm import (byte_repeats, contamination, fingerprints, line_templates, mixing, near_duplicates,
-                           passages, personal_data, quality, url_rules)
+from engagekit.llm import (byte_repeats, contamination, fingerprints, infill, line_templates, mixing, near_duplicates,
+                           passages, personal_data, quality, source_audit, token_files, url_rules)
 from engagekit.llm.components import components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
@@ -257,8 +262,121 @@ def test_short_and_often_edited_texts_have_telling_fingerprints(spark):
     assert 0.4 < next(r["near"] for r in got if r["text"] == long) < 0.9
 
 
+def _infill(doc_id, text):
+    """The rearranged text, its form, number of lines and part lengths, by plain string work."""
+    lines = re.findall(r"[^\n]*\n|[^\n]+", text)
+    digest = hashlib.sha256(f"7:{'' if doc_id is None else doc_id}".encode()).hexdigest()
+    draws = [int(digest[8 * i:8 * i + 8], 16) for i in range(4)]
+    one, two = sorted(d % (len(lines) + 1) for d in draws[:2])
+    prefix, middle, suffix = "".join(lines[:one]), "".join(lines[one:two]), "".join(lines[two:])
+    if not text or re.search("<[PSM]>", text):
+        return text, "plain", len(lines), None, None
+    if draws[3] % 100 < 50:
+        return f"<S>{suffix}<P>{prefix}<M>{middle}", "spm", len(lines), len(prefix), len(middle)
+    return f"<P>{prefix}<S>{suffix}<M>{middle}", "psm", len(lines), len(prefix), len(middle)
+
+
+def test_infill_equals_plain_string_work_and_restores(spark, texts):
+    rng = random.Random(5)
+    odd = ["\n", "\n\n\n", "a\n", "a\nb", "<P> is a mark", "<P\nS>", "é\n漢字\n😀", "x<\nP>\n<", "\x00\n\x8a\n\u010a\n"]
+    odd += ["".join(rng.choices("ab\né漢😀<", k=rng.randint(0, 60))) for _ in range(200)]
+    rows = list(enumerate([*texts, *odd])) + [(None, "a\nb\nc"), (3, "the same id again\n")]
+    docs = spark.createDataFrame([(i, t, "kept", "kept", 1) for i, t in rows], "doc_id long, text string, doc string, form string, n int").repartition(4)
+    made = infill.fill_in_middle(docs)
+    assert made.columns == ["doc_id", "text", "doc", "n", "form", "prefix_chars", "middle_chars", "output"]
+    got = made.withColumn("restored", infill.restore(F.col("output"), F.col("form"))).collect()
+    assert Counter((r["doc_id"], r["output"], r["form"], r["n"], r["prefix_chars"], r["middle_chars"]) for r in got) == Counter(
+        (i, *_infill(i, t or "")) for i, t in rows)
+    assert all(r["restored"] == (r["text"] or "") for r in got)
+
+
+def test_infill_leaves_the_asked_share_plain(spark):
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("a\nb").alias("text"))
+    forms = {r["form"]: r["count"] for r in infill.fill_in_middle(docs, percent=30, suffix_first_percent=100).groupBy("form").count().collect()}
+    assert set(forms) == {"plain", "spm"} and 500 < forms["spm"] < 700
+
+
+def _audit(docs, min_docs=3, top=200):
+    """Pair and term rows from whole counters, with Python's exact integers."""
+    docs = [((lang or ""), (source or ""), [w.translate({c: c + 32 for c in range(65, 91)}) for w in re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text or "")])
+            for lang, source, text in docs]
+    out = []
+    for lang in {d[0] for d in docs}:
+        spread = Counter(w for d in docs if d[0] == lang for w in set(d[2]))
+        kept = [w for w, n in spread.items() if n >= min_docs]
+        uses = {s: Counter(w for d in docs if d[:2] == (lang, s) for w in d[2]) for s in {d[1] for d in docs if d[0] == lang}}
+        share = lambda count: [1 + 10**9 * (count[w] + 1) // (sum(count[k] for k in kept) + len(kept)) for w in kept] if kept else []
+        shares, whole = {s: share(c) for s, c in uses.items()}, share(sum(uses.values(), Counter()))
+        for s in uses:
+            pairs = [(sum((p - q) ** 2 // q for p, q in zip(shares[s], shares[o])), o) for o in uses if o != s]
+            terms = [((p - q) ** 2 // q, w) for w, p, q in zip(kept, shares[s], whole) if uses[s][w] and p > q]
+            for part, found in (("pair", pairs), ("term", terms)):
+                ranked = sorted(found, key=lambda x: (-x[0], x[1].encode()))[:top if part == "term" else None]
+                out += [(lang, s, part, item, value, rank) for rank, (value, item) in enumerate(ranked, 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("block", [5, 400_000])
+def test_source_audit_equals_exact_counts(spark, texts, monkeypatch, block):
+    # A small block writes many runs; workers see it through the function's own module.
+    monkeypatch.setattr(source_audit, "BLOCK_TERMS", block)
+    rows = [("en" if i % 3 else None, f"s{i % 4}" if i % 5 else None, t) for i, t in enumerate(texts[:-1])]
+    rows += [("de", "alone", "ein Wort"), ("fr", "a", "Été été ÉTÉ x_y1z"), ("fr", "b", "Été y"), ("fr", "b", "Été z"), ("fr", "c", None), ("fr", "a", "y")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "lang string, source string, text string, uses int").repartition(5)
+    runs = list(source_audit.sorted_runs(iter(docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")]).toArrow().to_batches())))
+    assert (len(runs) > 10) == (block == 5)
+    assert sorted(map(tuple, source_audit.audit_sources(docs).collect())) == _audit(rows)
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def test_words_encoded_apart_give_the_ids_of_whole_texts(tokenizer, texts, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", 50)
+    rng = random.Random(6)
+    odd = ["".join(rng.choices([" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "a", "B7", "'s", "é", "漢", "<|endoftext|>", "!"], k=rng.randint(0, 30)))
+           for _ in range(3000)]
+    plain = [t or "" for t in texts] + odd
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    got = [ids for start in range(0, len(plain), 100) for ids in encoder.ids(plain[start:start + 100])]
+    want = Tokenizer.from_file(tokenizer).encode_batch(plain, add_special_tokens=False)
+    assert encoder.by_word and got == [struct.pack(f"<{len(e.ids)}i", *e.ids) for e in want]
+
+
+def test_token_files_hold_every_document_in_order(spark, docs, texts, tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
+    token_files.write_tokens(docs, str(tmp_path / "run"), tokenizer)
+    stored = token_files.read_tokens(spark, str(tmp_path / "run"))
+    got = _rows(stored.withColumn("crc", token_files.ids_crc32("ids")))
+    start, encode = 0, Tokenizer.from_file(tokenizer)
+    for i, text in enumerate(texts):
+        ids = [*encode.encode(text or "", add_special_tokens=False).ids, 2]
+        row = got[i * 3]
+        assert (row["start"], row["n_tokens"], row["ids"]) == (start, len(ids), ids)
+        assert row["crc"] == zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+        start += len(ids)
+    assert [r["doc_id"] for r in stored.where("doc_id = 6").collect()] == [6]
+
+
+def test_token_files_of_repeated_and_missing_ids(spark, tokenizer, tmp_path):
+    rows = [(None, "b"), (5, "x y"), (5, "x y"), (5, None), (-1, "")]
+    token_files.write_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), str(tmp_path / "run"), tokenizer, end_id=9)
+    got = sorted(token_files.read_tokens(spark, str(tmp_path / "run")).collect(), key=lambda r: r["start"])
+    assert [r["doc_id"] for r in got] == [None, -1, 5, 5, 5] and all(r["ids"][-1] == 9 for r in got)
+    assert [r["start"] for r in got] == [sum(r["n_tokens"] for r in got[:i]) for i in range(5)]
+    token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "none"), tokenizer)
+    assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.mark.parametrize("job", [
     passages.remove_repeated_passages, byte_repeats.remove_repeated_strings, near_duplicates.group_near_duplicates, mixing.mix_sources,
-    line_templates.drop_repeated_lines, personal_data.find_personal_data, fingerprints.compare_with_edits])
+    line_templates.drop_repeated_lines, personal_data.find_personal_data, fingerprints.compare_with_edits,
+    infill.fill_in_middle, source_audit.audit_sources])
 def test_an_empty_table_gives_no_rows(docs, job):
     assert job(docs.where("false")).count() == 0
