@@ -9,7 +9,7 @@ from engagekit import schemas
 from engagekit.operators import activity as act
 from engagekit.operators import campaigns as camp
 from engagekit.operators import cohorts as coh
-from engagekit.plans import campaigns, catch_up, forecast_runs
+from engagekit.plans import campaigns, catch_up, forecast_runs, periods
 from engagekit.sources.runs import Run, RunStore
 from helpers import activity, d, tags, ts
 
@@ -140,3 +140,20 @@ def test_an_open_window_ends_after_three_months(spark):
     none = act.user_days(activity(spark, []))
     open_on = [day for day in ("2022-01-31", "2022-02-01", "2022-04-30", "2022-05-01") if coh.not_returned(members, none, day).count()]
     assert open_on == ["2022-02-01", "2022-04-30"]
+
+
+def test_late_rows_renew_the_stored_user_days(spark, tmp_path):
+    data, store = str(tmp_path / "in"), str(tmp_path / "store")
+    asked = spark.createDataFrame([(d("2022-01-03"), d("2022-01-04")), (d("2022-01-04"), d("2022-01-04")), (d("2023-01-01"), d("2023-01-31"))], "first_day date, last_day date")
+    log = activity(spark, [(1, "2022-01-01", "A"), (1, "2022-01-04", "A"), (2, "2022-01-03", "A"), (2, "2022-01-03", "B")])
+    _write(spark, data, log, profiles=[(1, "north"), (3, "south")])
+    count = lambda rows: {(r.branch, r.first_day.day, r.last_day.day): (r.users, r.stayed) for r in rows.collect()}
+    first = count(periods.period_active_users(spark, data, asked, store))
+    assert len(first) == 9 and first[None, 3, 4] == (2, 1) and first[None, 4, 4] == (1, 0) and first["south", 3, 4] == (0, 0)
+    files = _files(tmp_path / "store")
+    assert count(periods.period_active_users(spark, data, asked, store)) == first
+    assert [p for p in _files(tmp_path / "store") if "finished" in str(p)] == [p for p in files if "finished" in str(p)]
+    late = spark.createDataFrame([(1, d("2022-01-03"), "A", ts("2022-01-03T12:00:00"), ts("2022-02-01T12:00:00"))], schemas.ACTIVITY)
+    _write(spark, data, log.unionByName(late), profiles=[(1, "north"), (3, "south")])
+    got = count(periods.period_active_users(spark, data, asked, store))
+    assert got[None, 4, 4] == (1, 1) and got[None, 3, 4] == (2, 1) and got[None, 1, 31] == (0, 0)
