@@ -121,8 +121,8 @@ class PassageIndex:
         entry = np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times) + self.first[found][each]
         item = self.items[entry]
         # Most texts share a few common q-grams with every passage: too few in all, whatever their diagonals.
-        seen = np.cumsum(np.diff(rows, prepend=rows[:1]) != 0)[each] * len(self.sizes) + item
-        enough = np.bincount(seen)[seen] >= self.least[item]
+        _, seen, shared = np.unique(rows[each] * len(self.sizes) + item, return_inverse=True, return_counts=True)
+        enough = shared[seen] >= self.least[item]
         each, entry, item = each[enough], entry[enough], item[enough]
         diagonal = at[each] - self.places[entry] + int(self.sizes.max())
         width = self.budgets[item] + 1
@@ -174,8 +174,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Case, punctuation, white space and the way accents are encoded do not count; up to 8% of a passage's
     characters may be edited. Passages with fewer than 8 characters name
     nothing and are ignored, as are null ones. Every row stays; null and empty
-    texts contain nothing.
+    texts contain nothing. An input column named ``leaks`` is replaced.
     """
+    docs = docs.drop("leaks")
     benchmark = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     blocks = int((benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS) + 1
     # Leaks depend on the text alone; equal texts look them up together.

@@ -29,7 +29,9 @@ _FIELD = "<*>"
 
 
 def template(line: Column) -> tuple[Column, Column, Column]:
-    """``line`` with its fields masked, its number of tokens (between spaces), and its template as a hash."""
+    """``line`` with its fields masked, its number of tokens, and its template as a hash. All white space counts as one space."""
+    uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
+    line = F.when(uneven, F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line)
     fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", _FIELD)).otherwise(line)
     fixed = F.trim(fixed)
     tokens = F.when(fixed == "", 0).otherwise(F.octet_length(fixed) - F.octet_length(F.replace(fixed, F.lit(" "))) + 1)
@@ -37,15 +39,17 @@ def template(line: Column) -> tuple[Column, Column, Column]:
     return fixed, tokens, F.xxhash64(F.when(F.replace(fixed, F.lit(_FIELD), F.lit("")).rlike(r"\S"), fixed).otherwise(F.trim(line)))
 
 
-def varied_templates(lines: DataFrame, min_tokens: int) -> DataFrame:
+def varied_templates(lines: DataFrame, masked: DataFrame) -> DataFrame:
     """``template, varied``: the common template of lines that differ in some words.
 
-    ``lines`` has ``doc_id, template, leaf, tokens, fixed``. Only leaves with
-    enough lines are looked into, and there each different line once.
+    ``lines`` has ``doc_id, template, leaf, long_enough``; ``masked`` is the same with
+    the masked lines as ``fixed``, made anew for the few leaves with enough lines of
+    several templates. There, each different line is looked into once.
     """
-    lines = lines.where(F.col("tokens") >= min_tokens)
-    leaves = corpus.saved(lines.groupBy("leaf").agg(F.count("*").alias("lines")).where(F.col("lines") >= VARIED_DOCS).select("leaf"), "leaves")
-    uses = corpus.saved(lines.join(leaves, "leaf", "left_semi").groupBy("leaf", "template", "fixed").agg(F.count("*").alias("uses")), "variants")
+    lines, masked = lines.where("long_enough"), masked.where("long_enough")
+    leaves = lines.groupBy("leaf").agg(F.count("*").alias("lines"), F.min("template").alias("low"), F.max("template").alias("high"))
+    leaves = corpus.saved(leaves.where((F.col("lines") >= VARIED_DOCS) & (F.col("low") != F.col("high"))).select("leaf"), "leaves")
+    uses = corpus.saved(masked.join(leaves, "leaf", "left_semi").groupBy("leaf", "template", "fixed").agg(F.count("*").alias("uses")), "variants")
     leaves = uses.groupBy("leaf").agg(F.sum("uses").alias("lines"), F.count("*").alias("variants")).where("variants > 1")
     words = (uses.select("leaf", "uses", F.posexplode(F.split("fixed", " ")).alias("place", "word"))
              .groupBy("leaf", F.xxhash64("place", "word").alias("word")).agg(F.sum("uses").alias("uses")).where("uses > 1"))
@@ -74,16 +78,19 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4)
     ``doc_id``, then line) stays, as do blank lines. Adds
     ``n_lines`` and ``n_dropped``; all rows and other columns stay. A null text
     stays null, a text of which nothing is left is empty, and a row without a
-    ``doc_id`` stays as it is.
+    ``doc_id`` stays as it is. Input columns named ``n_lines`` or ``n_dropped`` are
+    replaced.
     """
     lines = F.split("text", "\n")
     fixed, tokens, path = template(F.col("line"))
     seen = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines).alias("at", "line"))
             .select("doc_id", "at", fixed.alias("fixed"), tokens.alias("tokens"), path.alias("template"), F.octet_length(F.trim("line")).alias("bytes"))
             .where("tokens > 0").withColumn("leaf", F.xxhash64("tokens", F.substring_index("fixed", " ", DEPTH)))
-            .withColumn("long", (F.col("tokens") >= min_tokens) | (F.col("bytes") >= LONG_BYTES)).drop("bytes"))
-    seen = corpus.saved(seen, "lines")
-    seen = (seen.select("doc_id", "at", "template", "long").join(varied_templates(seen, min_tokens), "template", "left")
+            .withColumn("long_enough", F.col("tokens") >= min_tokens)
+            .withColumn("long", F.col("long_enough") | (F.col("bytes") >= LONG_BYTES)).drop("bytes", "tokens"))
+    # Without their text, which would be a second copy of the corpus.
+    masked, seen = seen, corpus.saved(seen.drop("fixed"), "lines")
+    seen = (seen.select("doc_id", "at", "template", "long").join(varied_templates(seen, masked), "template", "left")
             .select("doc_id", "at", F.coalesce("varied", "template").alias("template"), "long"))
     # Saved, so that Spark knows its size: few templates recur, and then the lines need no shuffle to meet them.
     recurring = corpus.saved(seen.groupBy("template", "doc_id").agg(F.min("at").alias("at"), F.max("long").alias("long"))
@@ -97,7 +104,7 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4)
             .withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
             .withColumn("n_dropped", F.coalesce(F.size(F.coalesce("__dropped", F.array().cast("array<int>"))), F.lit(0)))
             .withColumn("text", F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(left))
-            .drop("__dropped").select(*docs.columns, "n_lines", "n_dropped"))
+            .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped"))
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,6 @@ BANDS = 24
 PER_BAND = 2
 #: Members of a bucket up to which all of them are compared.
 SMALL_BUCKET = 16
-#: Larger buckets are divided by up to DEEPEST bands, picked STRIDES ways; in each part, members meet one version per slot.
-DEEPEST = 4
-STRIDES = 4
-SLOTS = 8
 #: Shingles are ranked by how often their slot, one of 2 to this power, occurs.
 RANK_BITS = 20
 #: Set sizes in classes 2% apart: the nearer two sizes are known, the fewer shingles need comparing.
@@ -85,30 +81,41 @@ def _signatures(words: int):
     return signed
 
 
+def _each_set(texts: pa.Array, words: int) -> list[np.ndarray]:
+    return [hashes[a:b] for _, hashes, first in shingle_sets(texts, words) for a, b in zip(first[:-1], first[1:])]
+
+
 def _sets(words: int):
     @F.arrow_udf("binary")
     def sets(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, hashes, first in shingle_sets(texts, words):
-            out += [hashes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        return pa.array(out, pa.binary())
+        return pa.array([hashes.tobytes() for hashes in _each_set(texts, words)], pa.binary())
 
     return sets
 
 
-@F.arrow_udf(T.LongType())
-def _shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), assume_unique=True))
-                     for a, b in zip(left, right)], pa.int64())
+def _alike(words: int, percent: int):
+    @F.arrow_udf("boolean")
+    def alike(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(_each_set(left, words), _each_set(right, words)):
+            shared = len(np.intersect1d(a, b, assume_unique=True))
+            found.append(shared * 100 >= (len(a) + len(b) - shared) * percent)
+        return pa.array(found, pa.bool_())
+
+    return alike
+
 
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``a, b``) whose full sets are alike enough.
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (``a, b``) whose full ``sets`` are alike enough."""
-    shared = F.col("shared")
-    return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("left")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("set").alias("right")), "b")
-            .select("a", "b", ((F.length("left") + F.length("right")) / 8).alias("both"), _shared("left", "right").alias("shared"))
-            .where(shared * 100 >= (F.col("both") - shared) * percent).select("a", "b"))
+    Texts travel, not sets: they compress to half the size, and only those that are
+    in a pair are needed.
+    """
+    pairs = corpus.saved(pairs, "pairs")
+    for name, text in (("a", "left"), ("b", "right")):
+        needed = docs.select(F.col("doc_id").alias(name), F.col("text").alias(text)).join(pairs.select(name).distinct(), name, "left_semi")
+        pairs = pairs.join(needed, name)
+    return pairs.where(_alike(words, percent)("left", "right")).select("a", "b")
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -175,13 +182,6 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct()
 
 
-def _parts(members: DataFrame) -> DataFrame:
-    """``members``, with their ``bands``, once for each ``part`` of their bucket: those that agree on more bands."""
-    ways = members.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(DEEPEST)))).withColumn("stride", F.explode(F.sequence(F.lit(1), F.lit(STRIDES))))
-    agreed = F.transform(F.sequence(F.lit(0), F.col("depth") - 1), lambda i: F.get("bands", (F.col("band") + i * F.col("stride")) % BANDS))
-    return ways.withColumn("part", F.xxhash64("band", "depth", "stride", agreed))
-
-
 def _split(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``members`` of buckets that hold several ``groups``, with their ``component`` and whether they are a ``stray``.
 
@@ -194,32 +194,30 @@ def _split(members: DataFrame, groups: DataFrame) -> DataFrame:
     return named.join(split, ["band", "value"]).withColumn("stray", F.col("component") != F.col("main")).drop("main")
 
 
-def _first_partners(members: DataFrame, groups: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+def _first_partners(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of one bucket that are in different ``groups`` so far.
 
-    In a small bucket strays meet every member. A larger one, which holds many
-    versions of one text, is divided by further bands: the more bands two
-    members agree on, the smaller the parts in which they meet. There, strays
-    meet one version for each of a few slots. That joins most of them to their
-    group at little cost; ``_other_partners`` finds the rest.
+    In a small bucket strays meet every member. A larger one holds many versions of
+    one text; there, strays meet the commonest version among themselves. That joins
+    most of them to their group at the cost of a row for each;
+    ``_other_partners`` finds the rest.
     """
     apart = corpus.saved(_split(members, groups), "apart")
     fields = F.struct("agreed", "doc", "n", "component").alias("other")
-    small = apart.where(F.col("size") <= SMALL_BUCKET)
-    pairs = small.where("stray").join(small.select("band", "value", fields), ["band", "value"]).select("doc", "n", "component", "other")
-
-    large = apart.where(F.col("size") > SMALL_BUCKET).join(signed.select(F.col("doc_id").alias("doc"), "bands"), "doc")
-    met = _parts(large).groupBy("part", F.pmod(F.xxhash64("doc", "part"), F.lit(SLOTS))).agg(F.max(fields).alias("other")).select("part", "other")
-    pairs = pairs.unionByName(_parts(large.where("stray")).join(met, "part").select("doc", "n", "component", "other"))
+    small, strays = apart.where(F.col("size") <= SMALL_BUCKET), apart.where("stray")
+    centres = strays.where(F.col("size") > SMALL_BUCKET).groupBy("band", "value").agg(F.max(fields).alias("other"))
+    others = small.select("band", "value", fields).unionByName(centres)
+    pairs = strays.select("band", "value", "doc", "n", "component").join(others, ["band", "value"])
     return _ordered(pairs.where((F.col("component") != F.col("other.component")) & _fits("n", "other.n", percent))
                     .select("doc", F.col("other.doc").alias("b")))
 
 
-def _other_partners(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _other_partners(members: DataFrame, groups: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """All pairs of a stray of a large bucket and a member of another of the ``groups`` that may be alike enough."""
     apart = (_split(members.where(F.col("size") > SMALL_BUCKET), groups)
              .groupBy("doc", "n", "component").agg(F.max("stray").alias("stray")))
-    apart = corpus.saved(apart.join(sets.withColumnRenamed("doc_id", "doc"), "doc"), "strays")
+    texts = docs.select(F.col("doc_id").alias("doc"), "text")
+    apart = corpus.saved(apart.join(texts, "doc").withColumn("set", _sets(words)("text")).drop("text"), "strays")
     rare = apart.withColumn("rare", F.explode(_rarest(_frequencies(apart), percent)("set"))).select("doc", "n", "component", "stray", "rare.*")
     rare = corpus.saved(rare, "rare")
     left = rare.where("stray").drop("stray")
@@ -238,7 +236,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     n_shingles, component_id, kept`` for each row: the smallest ``doc_id``
     reachable over links, and whether it is the row's own. A text with fewer
     words is one shingle; null and empty texts have none and stay alone. So does
-    a row without a ``doc_id``: it has no ``component_id`` and is ``kept``.
+    a row without a ``doc_id``: it has no ``component_id`` and is ``kept``. Rows
+    that repeat a ``doc_id`` are one document: what is like any of them is linked to
+    all.
     """
     sign = _signatures(words)("text")
     signed = corpus.saved(docs.select("doc_id", sign.alias("s")).select("doc_id", "s.*"), "signatures")
@@ -249,16 +249,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     # The text that the others were copied from agrees with most of them: each bucket is compared with that one.
     members = corpus.saved(members.join(members.groupBy("doc").agg(F.sum("size").alias("agreed")), "doc"), "members")
-    wanted = members.select(F.col("doc").alias("doc_id")).distinct()
-    sets = corpus.saved(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").select("doc_id", _sets(words)("text").alias("set")), "sets")
     centres = (members.groupBy("band", "value").agg(F.max(F.struct("agreed", "doc", "n")).alias("centre"))
                .select("band", "value", F.col("centre.doc").alias("b"), F.col("centre.n").alias("m")))
     pairs = members.join(centres, ["band", "value"]).where((F.col("doc") != F.col("b")) & _fits("n", "m", percent))
-    links = corpus.saved(_confirmed(_ordered(pairs), sets, percent), "links")
+    links = corpus.saved(_confirmed(_ordered(pairs), docs, words, percent), "links")
     groups = components(links)
-    links = links.unionByName(_confirmed(_first_partners(members, groups, signed, percent), sets, percent))
+    links = links.unionByName(_confirmed(_first_partners(members, groups, percent), docs, words, percent))
     groups = corpus.saved(components(links), "groups")
-    links = _confirmed(_other_partners(members, groups, sets, percent), sets, percent)
+    links = _confirmed(_other_partners(members, groups, docs, words, percent), docs, words, percent)
     groups = corpus.saved(components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))), "groups")
 
     first = classes.select("n", "print", F.col("first.doc_id").alias("node"))

@@ -374,6 +374,52 @@ def test_token_files_of_repeated_and_missing_ids(spark, tokenizer, tmp_path):
     assert token_files.read_tokens(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_white_space_does_not_tell_lines_apart(spark):
+    line = "this sentence was copied from one page to another"
+    rows = [(1, line), (2, line + "\r"), (3, line.replace(" ", "  ", 2)), (4, "\t" + line.replace(" was ", "\twas "))]
+    got = _rows(line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[i]["text"] for i in range(1, 5)] == [line, "", "", ""]
+
+
+def test_added_columns_take_the_place_of_columns_so_named(spark, tmp_path):
+    line = "this sentence was copied from one page to another"
+    docs = spark.createDataFrame([(1, line, "x", "x", "x"), (2, line, "x", "x", "x")], "doc_id long, text string, n_lines string, n_dropped string, leaks string")
+    line_templates.drop_repeated_lines(docs).write.parquet(str(tmp_path / "lines"))
+    benchmark = spark.createDataFrame([(7, line)], "item_id long, text string")
+    assert [[tuple(x) for x in r["leaks"]] for r in contamination.find_leaks(docs, benchmark).collect()] == [[(7, 0)]] * 2
+
+
+def test_pipeline_stages_keep_own_columns(spark, tmp_path):
+    import corpus_pipeline
+
+    line = "this sentence was copied from one page to another"
+    spark.createDataFrame([(7, "another passage that the benchmark asks about")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, f"the first page\n{line}"), (2, f"the other page\n{line}"), (3, line), (4, "see another passage that the benchmark asks about here")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), f"own {i}", "own") for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long, n_lines string, leaks string")
+    lines = corpus_pipeline.without_boilerplate(spark, docs, str(tmp_path))
+    got = _rows(lines)
+    assert lines.columns == docs.columns and set(got) == {1, 2, 4} and got[2]["text"] == "the other page"
+    assert (got[2]["n_chars"], got[2]["n_lines"], got[2]["leaks"]) == (14, "own 2", "own")
+    unseen = _rows(corpus_pipeline.unseen_benchmarks(spark, docs, str(tmp_path)))
+    assert set(unseen) == {1, 2, 3} and unseen[1]["leaks"] == "own"
+    once = docs.unionByName(docs.withColumn("doc_id", F.col("doc_id") + 10))
+    assert set(_rows(corpus_pipeline.one_of_each(spark, once, str(tmp_path)))) == {1, 2, 3, 4}
+
+
+def test_memory_of_the_passage_search_follows_the_hits():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    # Made-up passages that all share a few q-grams with every text.
+    index = contamination.PassageIndex([(i, f"passage number {i * 7919} of the benchmark {i * 104729}") for i in range(5000)])
+    texts = pa.array([f"text {i}: nothing in common" for i in range(20_000)] + ["passage number 7919 of the benchmark 104729"])
+    tracemalloc.start()
+    assert (20_000, 1, 0) in list(index.leaks(texts))
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
 @pytest.mark.parametrize("job", [
     passages.remove_repeated_passages, byte_repeats.remove_repeated_strings, near_duplicates.group_near_duplicates, mixing.mix_sources,
     line_templates.drop_repeated_lines, personal_data.find_personal_data, fingerprints.compare_with_edits,
