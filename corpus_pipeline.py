@@ -6,12 +6,20 @@ documents that the one before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm import contamination, corpus, line_templates, mixing, near_duplicates, quality
 
 
+def _beside(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The columns of ``docs`` after ``stage``, whose ``added`` columns don't take the place of columns so named."""
+    own = {name: f"own_{name}" for name in added if name in docs.columns}
+    return stage(docs.withColumnsRenamed(own)).select(*[F.col(own.get(name, name)).alias(name) for name in docs.columns])
+
+
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.fit_quality(docs, corpus.read(spark, data_dir, "labels"))
@@ -20,9 +28,9 @@ def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without repeated lines; those of which nothing is left go."""
-    cleaned = line_templates.drop_repeated_lines(docs).where("n_dropped = 0 OR text != ''")
-    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return _beside(docs, lambda rows: (line_templates.drop_repeated_lines(rows).where("n_dropped = 0 OR text != ''")
+                                       .withColumn("n_chars", n_chars)), "n_lines", "n_dropped")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +41,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def unseen_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    searched = contamination.find_leaks(docs, corpus.read(spark, data_dir, "benchmark"))
-    return searched.where(F.size("leaks") == 0).select(docs.columns)
+    benchmark = corpus.read(spark, data_dir, "benchmark")
+    return _beside(docs, lambda rows: contamination.find_leaks(rows, benchmark).where(F.size("leaks") == 0), "leaks")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
