@@ -60,13 +60,12 @@ class Encoder:
         split = [[text] if alone else _WORD_STARTS.split(text) for text, alone in zip(texts, whole)]
         words = {word for pieces in split for word in pieces[1:]}
         new = [word for word in words if word not in self.known]
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = list(words)
         self.known.update(zip(new, self._encode([" " + word for word in new])))
         firsts = self._encode([pieces[0] for pieces in split])
-        ids = [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, split)]
-        # Frequent words come early: once the memory is full, later ones are rare and not worth keeping.
-        for word in new[max(0, KNOWN_WORDS - len(self.known) + len(new)):]:
-            del self.known[word]
-        return ids
+        return [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, split)]
 
 
 @lru_cache(maxsize=1)
