@@ -312,3 +312,31 @@ def daily_report(plan: DataFrame, groups: DataFrame, activity: DataFrame, start,
         n.cast("long").alias("p_customer_num"), n.cast("long").alias("p_plan_trigger_num"), F.col("_done").cast("long").alias("target_completion_num"),
         F.col("group_name").alias("group"), "operation_id",
         F.when(comparable, p - q).alias("lift"), F.when(comparable, p - q - margin).alias("lift_low"), F.when(comparable, p - q + margin).alias("lift_high"))
+
+
+def group_balance(plan: DataFrame, groups: DataFrame, measures: DataFrame, control: str = CONTROL_GROUP) -> DataFrame:
+    """How comparable the random groups of each campaign are before launch.
+
+    ``measures`` has one row per ``id`` and a column for each measure; users without a
+    row and nulls count as 0. Returns ``operation_id, group_name, members, shared``
+    (members that are also in another group of the campaign) for every planned group
+    and, for each measure, its mean and the standardised difference to the control
+    group: the difference of means over the root of the average variance. Values
+    beyond about 0.1 point to a draw that is off balance.
+    """
+    keys, names = ["operation_id", "group_name"], [c for c in measures.columns if c != "id"]
+    in_groups = F.count(F.lit(1)).over(Window.partitionBy("operation_id", "id"))
+    members = group_members(groups).withColumn("_groups", in_groups).join(measures, "id", "left")
+    values = {c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in names}
+    stats = members.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("members"), F.count_if(F.col("_groups") > 1).alias("shared"),
+        *[F.avg(v).alias(f"{c}_mean") for c, v in values.items()], *[F.var_pop(v).alias(f"{c}_var") for c, v in values.items()])
+    against = stats.where(F.col("group_name") == control).select(
+        "operation_id", *[F.col(f"{c}_{part}").alias(f"_{c}_{part}") for c in names for part in ("mean", "var")])
+    compared = plan.select(*keys).distinct().join(stats, keys, "left").join(against, "operation_id", "left").fillna(0, ["members", "shared"])
+    out = []
+    for c in names:
+        spread = F.sqrt((F.col(f"{c}_var") + F.col(f"_{c}_var")) / 2)
+        difference = (F.col(f"{c}_mean") - F.col(f"_{c}_mean")) / spread
+        out += [F.col(f"{c}_mean"), F.when((F.col("group_name") != control) & (spread > 0), difference).alias(f"{c}_diff")]
+    return compared.select(*keys, F.col("members").cast("long"), F.col("shared").cast("long"), *out)

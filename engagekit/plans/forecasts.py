@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from engagekit.operators import activity as act
 from engagekit.operators import forecast as fc
+from engagekit.operators import trend_breaks as tb
 from engagekit.session import new_run_dir
+from engagekit.sources.runs import RunStore
 from engagekit.sources.sinks import append_rows, read_parquet_or_none, replace_partitions
 from engagekit.sources.tables import Tables
 
@@ -48,6 +50,20 @@ def seasonal_walk_forward_forecast(spark: SparkSession, data_dir: str, start: st
     return _report(fc.seasonal_forecast(segment_series(spark, data_dir, start), KEYS))
 
 
+def trend_break_forecast(spark: SparkSession, data_dir: str, start: str = SERIES_START, store: str | None = None) -> DataFrame:
+    """One-day-ahead forecast for series whose growth changes pace, for every segment and day.
+
+    Also stores, as table ``breaks`` of a run under ``store``, the days on which each
+    segment's trend changed: ``(branch, ds, slope_before, slope_after)``, in users
+    per day, branch null for all users.
+    """
+    run = RunStore(spark, store or new_run_dir(spark, "trend_breaks")).begin()
+    series = run.add("series", segment_series(spark, data_dir, start)).where(F.col("run") == run.number)
+    run.add("breaks", tb.trend_breaks(series, KEYS).select(act.branch_column(), "ds", "slope_before", "slope_after"))
+    run.finish()
+    return _report(tb.break_forecast(series, KEYS))
+
+
 def dau_anomalies(spark: SparkSession, data_dir: str, bound: str = "yhat") -> DataFrame:
     """``(branch, ds, y, bound, residual)``: segment-days below the forecast ``bound``."""
     forecasts = fc.trend_forecast(segment_series(spark, data_dir), KEYS)
