@@ -61,6 +61,12 @@ def fit_folds(table: DataFrame, seed: int = 17, folds: int = 5, model: str = "fo
     return [pipeline.fit(data.where(_fold(seed, folds) != k)) for k in range(folds)]
 
 
+def fit_whole(table: DataFrame, seed: int = 17, model: str = "logistic") -> PipelineModel:
+    """One model fitted on all rows, for scoring rows of a later time."""
+    feats = feature_columns(table)
+    return _pipeline(feats, model, seed).fit(_numbers(table, feats, F.col("label").cast("int").alias("label")))
+
+
 def score_folds(models: Sequence[PipelineModel], table: DataFrame, seed: int = 17, keep: Sequence[str] = ()) -> DataFrame:
     """``(id, keep..., score)``: each row's score from the model fitted without that user's fold.
 

@@ -1,14 +1,18 @@
-"""Modelling jobs: stand-in profiles, out-of-fold propensity scores, and scores for all customers."""
+"""Modelling jobs: stand-in profiles, out-of-fold propensity scores, scores for all customers, and churn risk."""
 
 from __future__ import annotations
 
+from datetime import date
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.operators import propensity, synthetic
+from engagekit.operators import activity as act
+from engagekit.operators import churn, propensity, synthetic
 from engagekit.plans.features import scoring_table, training_table_build
 from engagekit.session import new_run_dir
-from engagekit.sources.sinks import replace_partitions
+from engagekit.sources.sinks import replace_partitions, save_table
 from engagekit.sources.tables import Tables
 
 DEFAULT_SEED = 20220701
@@ -47,3 +51,26 @@ def propensity_scoring_run(spark: SparkSession, data_dir: str, cutoff: str = "20
     day = F.lit(cutoff).cast("date")
     stored = replace_partitions(scores.withColumn("cutoff", day), f"{store}/scores", ["cutoff"])
     return stored.where(F.col("cutoff") == day).select("id", "score")
+
+
+def churn_risk_run(spark: SparkSession, data_dir: str, cutoff: str = "2022-05-31", months: int = 6, seed: int = 17,
+                   model: str = "logistic", store: str | None = None) -> DataFrame:
+    """Score the users active in the month of ``cutoff`` with the probability of staying away in the next: ``(id, score)``.
+
+    The model learns from up to ``months`` earlier months whose next month was over at
+    ``cutoff``. It is saved and read back for scoring. Scores are stored by cutoff, and
+    a rerun replaces those of its own.
+    """
+    store, scratch = store or new_run_dir(spark, "churn"), new_run_dir(spark, "churn_models")
+    t, today = Tables(spark, data_dir), date.fromisoformat(cutoff)
+    now, *earlier = churn.snapshot_days(today, months)
+    over = [day for day in earlier if (pd.Timestamp(day) + pd.offsets.MonthEnd(0) + pd.offsets.MonthEnd(1)).date() <= today]
+    days = save_table(act.user_days(t.activity, cutoff), f"{scratch}/user_days")
+    table = save_table(churn.user_snapshots(days, t.user_profiles, t.balances, t.trade_orders, [now, *over]), f"{scratch}/snapshots")
+    known = churn.with_outcome(table.where(F.col("snapshot") < F.lit(now)), days)
+    propensity.save_models([propensity.fit_whole(known, seed, model)], scratch)
+    scores = propensity.score_folds(propensity.load_models(scratch, folds=1), table.where(F.col("snapshot") == F.lit(now)), seed)
+    # Sums over partitions differ in their last digits from run to run; scores do not.
+    rounded = scores.select("id", F.round("score", 6).alias("score"), F.lit(now).alias("cutoff"))
+    stored = replace_partitions(rounded, f"{store}/scores", ["cutoff"])
+    return stored.where(F.col("cutoff") == F.lit(now)).select("id", "score")
