@@ -331,12 +331,14 @@ def group_balance(plan: DataFrame, groups: DataFrame, measures: DataFrame, contr
     stats = members.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("members"), F.count_if(F.col("_groups") > 1).alias("shared"),
         *[F.avg(v).alias(f"{c}_mean") for c, v in values.items()], *[F.var_pop(v).alias(f"{c}_var") for c, v in values.items()])
-    against = stats.where(F.col("group_name") == control).select(
-        "operation_id", *[F.col(f"{c}_{part}").alias(f"_{c}_{part}") for c in names for part in ("mean", "var")])
-    compared = plan.select(*keys).distinct().join(stats, keys, "left").join(against, "operation_id", "left").fillna(0, ["members", "shared"])
+    # The control group's figures beside those of every group of its campaign.
+    is_control = F.col("group_name") == control
+    campaign = Window.partitionBy("operation_id")
+    against = {f"_{c}_{part}": F.max(F.when(is_control, F.col(f"{c}_{part}"))).over(campaign) for c in names for part in ("mean", "var")}
+    compared = plan.select(*keys).distinct().join(stats.withColumns(against), keys, "left").fillna(0, ["members", "shared"])
     out = []
     for c in names:
         spread = F.sqrt((F.col(f"{c}_var") + F.col(f"_{c}_var")) / 2)
         difference = (F.col(f"{c}_mean") - F.col(f"_{c}_mean")) / spread
-        out += [F.col(f"{c}_mean"), F.when((F.col("group_name") != control) & (spread > 0), difference).alias(f"{c}_diff")]
+        out += [F.col(f"{c}_mean"), F.when(~is_control & (spread > 0), difference).alias(f"{c}_diff")]
     return compared.select(*keys, F.col("members").cast("long"), F.col("shared").cast("long"), *out)
