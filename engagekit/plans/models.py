@@ -1,4 +1,4 @@
-"""Modelling jobs: stand-in profiles, out-of-fold propensity scores, scores for all customers, and churn risk."""
+"""Modelling jobs: stand-in profiles, out-of-fold propensity scores, scores for all customers, their drift, and churn risk."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.operators import activity as act
-from engagekit.operators import churn, propensity, synthetic
+from engagekit.operators import churn, drift, propensity, synthetic
 from engagekit.plans.features import scoring_table, training_table_build
 from engagekit.session import new_run_dir
 from engagekit.sources.sinks import replace_partitions, save_table
@@ -53,6 +53,19 @@ def propensity_scoring_run(spark: SparkSession, data_dir: str, cutoff: str = "20
     return stored.where(F.col("cutoff") == day).select("id", "score")
 
 
+def scoring_drift_report(spark: SparkSession, data_dir: str, cutoff: str = "2022-05-31", start: str = "2021-12-01",
+                         store: str | None = None) -> DataFrame:
+    """How far each feature of the customers scored at ``cutoff`` is from its training values: means and stability index.
+
+    One row per feature of the propensity model. An index above about 0.25 is the
+    usual sign that the model should be trained again.
+    """
+    store = store or new_run_dir(spark, "drift")
+    table = training_table_build(spark, data_dir, store=store)
+    counts = drift.value_counts(table, scoring_table(spark, data_dir, cutoff, start), propensity.feature_columns(table))
+    return drift.feature_drift(save_table(counts, f"{store}/value_counts"))
+
+
 def churn_risk_run(spark: SparkSession, data_dir: str, cutoff: str = "2022-05-31", months: int = 6, seed: int = 17,
                    model: str = "logistic", store: str | None = None) -> DataFrame:
     """Score the users active in the month of ``cutoff`` with the probability of staying away in the next: ``(id, score)``.
