@@ -1,27 +1,24 @@
 """Month-to-date active users kept as state, so that no stored activity is read again.
 
-For each user and month the state is one day: the first on which the user was
-active. Only a change of that day is passed on, as one user more on the new day and
-one fewer on the old one. Repeats change nothing, so the stream needs no
-deduplication of its own, and a month's states go once no row of it can arrive.
+The state of a user and month says when each day of activity first arrived. From it
+follow the user's first day of the month as known now, and as known before the
+micro-batch: one user more on the new day and one fewer on the old one. Repeats change
+nothing, so the stream needs no deduplication of its own, and a month's states go once
+no row of it can arrive. All of it is a streaming aggregation of built-in functions,
+combined before the shuffle, so a very busy account is a few rows.
 
 What is stored is the number of such users per day. A micro-batch adds its changes to
 the months it touches, at the cost of a row for each of their days however large the
 log is.
+
+Arrival is told by the start time of the micro-batch, which Spark keeps for a rerun. A
+clock must not go back by more than the time between two micro-batches.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from engagekit.functions.dates import day_spine, month_start
 from engagekit.functions.rounding import pct_half_up
@@ -29,58 +26,29 @@ from engagekit.operators import activity as act
 from engagekit.sources.sinks import read_parquet_or_none, replace_partitions
 from engagekit.streaming.live import SERIES_START, read_activity_stream, run
 
-# Executors get this module's state code with the task, so they need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-#: How late a row may come by its day: 70 days, and two for the parts of a day at either end.
-LATENESS = "72 days"
-_DAY_ONE = dt.date(1970, 1, 1)
-_DAY_MS = 86_400_000
-_SPANS = "id long, month int, first int, last int"
+#: How far the end of a row's month may lie behind that of the newest: 70 days late, a month, and parts of a day.
+LATENESS = "104 days"
 _COUNTS = "ds date, new_users long, batch long, month date, slot int"
 _SERIES = "ds date, mtd long, target long, completion_pct double, month date"
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """First and last day of each user and month within a batch of rows, so that a very busy account is a few rows."""
-    for batch in batches:
-        days = pa.Table.from_batches([batch]).group_by(["id", "month"]).aggregate([("day", "min"), ("day", "max")])
-        yield from days.select(["id", "month", "day_min", "day_max"]).rename_columns(["id", "month", "first", "last"]).to_batches()
-
-
-def _month_over(month: int) -> int:
-    """Milliseconds at which the month that starts on day number ``month`` has ended everywhere."""
-    start = _DAY_ONE + dt.timedelta(days=month)
-    following = (start + dt.timedelta(days=31)).replace(day=1)
-    return ((following - _DAY_ONE).days + 1) * _DAY_MS
-
-
-def _update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    first = last = None
-    for part in parts:
-        low, high = int(part["first"].min()), int(part["last"].max())
-        first, last = (low, high) if first is None else (min(first, low), max(last, high))
-    known = state.get[0] if state.exists else None
-    # The last day counts nobody; it says how far the log has come.
-    changes = [(last, 0)]
-    if known is None or first < known:
-        changes += [(first, 1)] if known is None else [(first, 1), (known, -1)]
-        state.update((first,))
-    state.setTimeoutTimestamp(_month_over(int(key[1])))
-    yield pd.DataFrame(changes, columns=["day", "users"])
-
-
 def change_stream(rows: DataFrame) -> DataFrame:
-    """The stream of changes ``(day, users)`` to the users first active in their month on a day, from activity ``rows``."""
-    number = lambda c: F.datediff(c, F.lit(_DAY_ONE))
-    days = rows.where("id IS NOT NULL AND app_date IS NOT NULL").select(
-        "id", number(month_start("app_date")).alias("month"), number("app_date").alias("day"))
-    spans = days.mapInArrow(_spans, _SPANS).withColumn("seen", F.timestamp_seconds(F.col("last").cast("long") * 86_400))
-    return (spans.withWatermark("seen", LATENESS).groupBy("id", "month")
-            .applyInPandasWithState(_update, "day int, users int", "first int", "append", GroupStateTimeout.EventTimeTimeout))
+    """The stream of changes ``(ds, users)`` to the users first active in their month on a day, from activity ``rows``."""
+    now, numbers = F.current_timestamp(), range(1, 32)
+    arrived = {k: F.col(f"day_{k}") for k in numbers}
+    states = (rows.where("id IS NOT NULL AND app_date IS NOT NULL")
+              .select("id", F.dayofmonth("app_date").alias("day"), now.alias("arrived"),
+                      F.add_months(month_start("app_date"), 1).cast("timestamp").alias("month_over"))
+              .withWatermark("month_over", LATENESS).groupBy("id", "month_over")
+              .agg(*[F.min(F.when(F.col("day") == k, F.col("arrived"))).alias(f"day_{k}") for k in numbers]))
+    first = F.coalesce(*[F.when(arrived[k].isNotNull(), k) for k in numbers])
+    first_before = F.coalesce(*[F.when(arrived[k] < now, k) for k in numbers])
+    last = F.coalesce(*[F.when(arrived[k].isNotNull(), k) for k in reversed(numbers)])
+    # The last day counts nobody; it says how far the log has come.
+    changes = F.array(*[F.struct(day.alias("day"), F.lit(users).alias("users")) for day, users in ((first, 1), (first_before, -1), (last, 0))])
+    month = F.add_months(F.col("month_over").cast("date"), -1)
+    return (states.select(month.alias("month"), F.inline(changes)).where("day IS NOT NULL")
+            .select(F.date_add("month", F.col("day") - 1).alias("ds"), "users"))
 
 
 def _counts(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
@@ -100,12 +68,11 @@ def add_changes(store: str, batch: DataFrame, batch_id: int, series_start: str =
     """
     spark = batch.sparkSession
     # One row for each day that the batch touches.
-    daily = batch.groupBy("day").agg(F.sum("users").alias("users")).collect()
+    daily = batch.groupBy("ds").agg(F.sum("users").alias("users")).collect()
     if not daily:
         return
-    changes = (spark.createDataFrame([(_DAY_ONE + dt.timedelta(days=r.day), r.users) for r in daily], "ds date, new_users long")
-               .withColumn("month", month_start("ds")))
-    touched = sorted({(_DAY_ONE + dt.timedelta(days=r.day)).replace(day=1) for r in daily})
+    changes = spark.createDataFrame(daily, "ds date, new_users long").withColumn("month", month_start("ds"))
+    touched = sorted({r.ds.replace(day=1) for r in daily})
     before = _counts(spark, store, batch_id)
     stood = before.agg(F.max("ds")).first()[0]
     known = before.where(F.col("month").isin(touched)).select("ds", "new_users", "month", (1 - F.col("slot")).alias("slot"))
@@ -137,7 +104,7 @@ def start_month_to_date(spark: SparkSession, source: str, store: str, series_sta
     """Keep the month-to-date series under ``store`` current from the activity files of ``source``."""
     stream = change_stream(read_activity_stream(spark, source, max_files_per_trigger))
     return run(stream, lambda batch, batch_id: add_changes(store, batch, batch_id, series_start),
-               f"{store}/_checkpoints/month_to_date", available_now)
+               f"{store}/_checkpoints/month_to_date", available_now, mode="update")
 
 
 def current_progress(spark: SparkSession, store: str) -> DataFrame:

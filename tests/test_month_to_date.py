@@ -11,11 +11,11 @@ from engagekit.plans import active_users
 from engagekit.streaming import month_to_date as mtd
 from helpers import d
 from oracle import assert_same
-from test_streaming import _rows, _stage
+from test_streaming import _stage
 
 
 def _changes(spark, rows):
-    return spark.createDataFrame([((d(day) - d("1970-01-01")).days, users) for day, users in rows], "day int, users int")
+    return spark.createDataFrame([(d(day), users) for day, users in rows], "ds date, users int")
 
 
 def _series(spark, store):
@@ -49,10 +49,3 @@ def test_changes_move_users_and_reach_the_next_target(spark, tmp_path):
         got = _series(spark, store)
         assert [got[f"2021-03-0{k}"][0] for k in (1, 2, 3)] == [1, 2, 3]
         assert got["2021-04-01"] == (0, 3, 0) and got["2021-05-02"] == (1, 0, 0)
-
-
-def test_a_busy_account_is_one_row_for_each_batch_and_month(spark):
-    rows = spark.range(50_000, numPartitions=1).selectExpr("7L AS id", "CAST(18628 + id % 2 * 31 AS INT) AS month", "CAST(18628 + id % 2 * 31 + id % 28 AS INT) AS day")
-    got = rows.mapInArrow(mtd._spans, mtd._SPANS)
-    assert got.count() <= 2 * (50_000 // 1_000)
-    assert set(_rows(got, ["id", "month"])) == {(7, 18628), (7, 18659)}
