@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from engagekit import schemas
 from engagekit.functions.dates import day_spine, month_start, utc_date
@@ -53,19 +55,30 @@ def activity_intake(spark: SparkSession, data_dir: str, store: str | None = None
 
     Valid rows are written partitioned by ``app_date`` with dynamic overwrite,
     so reloading a day replaces that day. Invalid rows go to the quarantine
-    folder in the same way, by ``app_date`` or, where that is missing, by the
-    day of the event or of the load. A day without invalid rows in the new
-    load keeps its earlier quarantine. Returns the written event log.
+    (``quarantined_events``) in the same way, by ``app_date`` or, where that is
+    missing, by the day of the event or of the load; a day that is loaded again
+    without invalid rows leaves it. Returns the written event log.
     """
     store = store or new_run_dir(spark, "activity_intake")
     raw = read_raw_activity(spark, table_path(data_dir, "activity"))
     valid, invalid = split_valid_events(raw)
     day = F.coalesce("app_date", utc_date("event_ts"), utc_date("load_ts"))
-    replace_partitions(invalid.withColumn("day", day), f"{store}/quarantine", ["day"])
+    load = F.lit(uuid.uuid4().hex)
+    replace_partitions(invalid.withColumn("load", load).withColumn("day", day), f"{store}/quarantine", ["day"])
+    replace_partitions(raw.select(day.alias("day")).distinct().select(load.alias("load"), "day"), f"{store}/loads", ["day"])
     log = replace_partitions(collapse_redeliveries(valid), f"{store}/event_log", ["app_date"])
     return log.select(*EVENT_KEY, "load_ts")
 
 
+def quarantined_events(spark: SparkSession, store: str) -> DataFrame:
+    """The invalid activity rows of the last load of each day, with the ``day`` they are kept under."""
+    of_load = [T.StructField("load", T.StringType()), T.StructField("day", T.DateType())]
+    rows = spark.read.schema(T.StructType([*schemas.ACTIVITY.fields, *of_load])).parquet(f"{store}/quarantine")
+    last = spark.read.schema(T.StructType(of_load)).parquet(f"{store}/loads")
+    current = rows["day"].eqNullSafe(last["day"]) & (rows["load"] == last["load"])
+    return rows.join(last, current, "left_semi").drop("load")
+
+
 def registration_tag_validation(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Check every registration tag; write invalid ones to a quarantine table; return every row with its check."""
     store = store or new_run_dir(spark, "registration_tags")
