@@ -11,12 +11,15 @@ import unicodedata
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import sf_dir
 from engagekit.llm import (byte_repeats, contamination, fingerprints, infill, line_templates, mixing, near_duplicates,
                            passages, personal_data, quality, source_audit, token_files, url_rules)
 from engagekit.llm.components import components
+from oracle import assert_same
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, size string"
 
@@ -215,6 +218,24 @@ def test_longest_rule_decides(spark):
                    4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow"), 7: ("com/", "allow")}
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_page_verdicts_equal_a_comparison_with_every_rule(spark, folder):
+    assert_same(url_rules.page_verdicts(spark, sf_dir(folder)), sf_dir(folder), url_rules.PAGE_VERDICTS_SQL)
+
+
+def test_reliabilities_of_labelers_are_learned_from_their_votes():
+    # Made-up votes: 30% of spans are true; labelers are right in 95%, 90%, 80% and 60% of cases.
+    rng = np.random.default_rng(3)
+    truth = rng.random(20_000) < 0.3
+    votes = np.stack([np.where(rng.random(len(truth)) < right, truth, ~truth) * 2 - 1 for right in (0.95, 0.9, 0.8, 0.6)], 1)
+    patterns, which, count = np.unique(votes, axis=0, return_inverse=True, return_counts=True)
+    share = np.bincount(which.ravel(), weights=truth) / count
+    learned = personal_data.reliabilities(patterns, count.astype(float))
+    assert np.average(abs(learned - share), weights=count) < 0.03
+    weights = personal_data.span_classifier(patterns, count.astype(float), learned)
+    assert list(np.argsort(-weights[:4])) == [0, 1, 2, 3]
+
+
 def test_personal_data_by_strict_patterns(spark):
     # Invented contact data.
     text = "é mail a.b@mail.example.com, host 10.0.0.256 or 10.0.0.25, card 4111 1111 1111 1111, call +1 (555) 010-9999."
