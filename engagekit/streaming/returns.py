@@ -1,32 +1,33 @@
 """Users who open the app again after a long time away, reported as activity streams in.
 
-The state of a user is the days on which they were active lately: as far back as
+What is kept of a user is the days on which they were active lately: as far back as
 late rows may reach, and the last day before that. It stays small however long or
 often someone uses the app. A late row can add a return, change how long the user
 was away, or withdraw a return; each of these is a report of its own, and the
 last report on a day is the one that holds.
 
-Reports are stored by micro-batch. A batch that is run again after a failure
-replaces its own, so nothing is reported twice.
+The users' days are a table with a row for each user, which a micro-batch joins with
+the days it brings and writes anew beside the last one. Reports are stored by
+micro-batch. A batch that is run again after a failure starts from the table before
+it and replaces its own reports, so nothing is reported twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from engagekit.sources.sinks import read_parquet_or_none, replace_partitions
-from engagekit.streaming.live import read_activity_stream, run, user_day_stream
+from engagekit.streaming.live import read_activity_stream, run
 
-# Executors get this module's state code with the task, so they need no installed copy of this package.
+# Executors get this module's code with the task, so they need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AWAY_DAYS = 30
@@ -40,7 +41,8 @@ REPORTS = T.StructType([
     T.StructField("days_away", T.IntegerType()),
     T.StructField("change", T.StringType()),
 ])
-_STATE = "days array<int>"
+_SEEN = "struct<days: array<int>, reports: array<struct<day: int, last: int, change: string>>>"
+_USERS = f"id long, seen {_SEEN}, batch long, slot int"
 _DAY_ONE = dt.date(1970, 1, 1)
 
 
@@ -53,7 +55,10 @@ def changes(known: list[int], arrived: Iterable[int], away: int = AWAY_DAYS) ->
     """``(days to remember, reports)`` after the days ``arrived`` for a user with the days ``known``.
 
     A report is ``(day, active day before, change)``; a withdrawn one names the day it was reported with.
+    Days from before the first one remembered count only while nothing can have been forgotten.
     """
+    if known and known[0] < known[-1] - REACH_DAYS:
+        arrived = [day for day in arrived if day > known[0]]
     days = sorted({*known, *arrived})
     before, after = returns(known, away), returns(days, away)
     reports = [(day, last, CHANGED if day in before else NEW) for day, last in after.items() if before.get(day) != last]
@@ -62,33 +67,50 @@ def changes(known: list[int], arrived: Iterable[int], away: int = AWAY_DAYS) ->
     return days[-len(recent) - 1:], sorted(reports)
 
 
-def _day(number: int) -> dt.date:
-    return _DAY_ONE + dt.timedelta(days=number)
+def _seen(away: int) -> Callable[..., Column]:
+    """``changes`` as a column function of a user's known days and those that arrived; either may be null."""
+    report = pa.struct([("day", pa.int32()), ("last", pa.int32()), ("change", pa.string())])
+    seen = pa.struct([("days", pa.list_(pa.int32())), ("reports", pa.list_(report))])
 
+    @F.arrow_udf(_SEEN)
+    def update(known: pa.Array, arrived: pa.Array) -> pa.Array:
+        users = zip(known.to_pylist(), arrived.to_pylist())
+        return pa.array([changes(days or [], new, away) if new else (days, []) for days, new in users], seen)
 
-def report_stream(rows: DataFrame, away: int = AWAY_DAYS) -> DataFrame:
-    """The stream of reports ``(id, app_date, last_active, days_away, change)`` on the activity ``rows``."""
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = {int(day) for part in parts for day in part["day"]}
-        known = list(state.get[0]) if state.exists else []
-        days, reports = changes(known, arrived, away)
-        state.update((days,))
-        if reports:
-            yield pd.DataFrame([(key[0], _day(day), _day(last), day - last, change) for day, last, change in reports], columns=REPORTS.names)
+    return update
 
+
+def report_returns(store: str, batch: DataFrame, batch_id: int, away: int = AWAY_DAYS) -> None:
+    """``foreachBatch`` body: bring the users' days up to date with the activity rows of ``batch`` and store what changed.
+
+    The table of users has two slots, for the newest days and those before.
+    """
+    spark = batch.sparkSession
+    users = read_parquet_or_none(spark, f"{store}/users", _USERS)
+    users = spark.createDataFrame([], _USERS) if users is None else users
+    before = users.where(F.col("batch") < batch_id).agg(F.max_by("slot", "batch")).first()[0]
+    known = users.where(F.col("slot") == F.lit(before)).select("id", F.col("seen.days").alias("known"))
     # One row for each day of a user, so that a very busy account is no more work than others.
-    days = user_day_stream(rows).select("id", F.datediff("app_date", F.lit(_DAY_ONE)).alias("day"))
-    return days.groupBy("id").applyInPandasWithState(update, REPORTS, _STATE, "append", GroupStateTimeout.NoTimeout)
+    arrived = (batch.where("id IS NOT NULL AND app_date IS NOT NULL")
+               .select("id", F.datediff("app_date", F.lit(_DAY_ONE)).alias("day")).distinct()
+               .groupBy("id").agg(F.collect_list("day").alias("arrived")))
+    slot = 0 if before is None else 1 - before
+    renewed = known.join(arrived, "id", "full").select(
+        "id", _seen(away)("known", "arrived").alias("seen"), F.lit(batch_id).cast("long").alias("batch"), F.lit(slot).alias("slot"))
+    stored = replace_partitions(renewed, f"{store}/users", ["slot"])
+    day = lambda number: F.date_add(F.lit(_DAY_ONE), number)
+    reports = (stored.where((F.col("slot") == slot) & (F.col("batch") == batch_id))
+               .select("id", F.explode("seen.reports").alias("new"), "batch")
+               .select("id", day("new.day").alias("app_date"), day("new.last").alias("last_active"),
+                       (F.col("new.day") - F.col("new.last")).alias("days_away"), "new.change", "batch"))
+    replace_partitions(reports, f"{store}/reports", ["batch"])
 
 
 def start_returns(spark: SparkSession, source: str, store: str, away: int = AWAY_DAYS,
                   max_files_per_trigger: int = 1, available_now: bool = True):
     """Keep the reports under ``store`` current from the activity files of ``source``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        replace_partitions(batch.withColumn("batch", F.lit(batch_id).cast("long")), f"{store}/reports", ["batch"])
-
-    stream = report_stream(read_activity_stream(spark, source, max_files_per_trigger), away)
-    return run(stream, write, f"{store}/_checkpoints/returns", available_now)
+    return run(read_activity_stream(spark, source, max_files_per_trigger),
+               lambda batch, batch_id: report_returns(store, batch, batch_id, away), f"{store}/_checkpoints/returns", available_now)
 
 
 def current_returns(spark: SparkSession, store: str) -> DataFrame:
