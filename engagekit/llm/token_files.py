@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -26,16 +25,37 @@ from pyspark.sql import types as T
 from engagekit.llm import arrays, corpus
 from engagekit.session import new_run_dir
 
-#: Encoded words that a worker remembers.
-KNOWN_WORDS = 400_000
-_WORD_STARTS = re.compile(r" (?=\S)")
+#: Encoded words that a worker remembers, and the bytes from which a word is too long for that.
+KNOWN_WORDS = 1_000_000
+LONG_WORD = 64
+#: Kinds of bytes. No white space of any script begins with an "other" one.
+_LETTER, _MARK, _OTHER = 1, 2, 3
+_KIND = np.zeros(256, np.uint8)
+_KIND[0x21:0x7F] = _MARK
+_KIND[[*range(0x30, 0x3A), *range(0xC3, 0xE1), *range(0xE4, 0x100)]] = _OTHER
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = _LETTER
+
+
+def word_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 texts begin a word that a byte-level tokenizer encodes alike wherever it stands; ``rows`` are the texts' first bytes.
+
+    These are the space before a word, the first mark after a letter, and a single line break and what follows it.
+    """
+    kind = _KIND[data]
+    before, after = np.roll(kind, 1), np.roll(kind, -1)
+    before[rows] = after[rows - 1] = 0
+    line = (data == 0x0A) & (before > 0) & (after > 0)
+    starts = (data == 0x20) & (after > 0) | (before == _LETTER) & (kind == _MARK) | line
+    starts[1:] |= line[:-1]
+    starts[rows] = True
+    return starts
 
 
 class Encoder:
     """Encodes texts with a tokenizer, each distinct word once.
 
-    Byte-level tokenizers begin a new piece at a space before a word whatever
-    stands around it, so their words can be encoded apart. Texts for other
+    Byte-level tokenizers begin a new piece at certain places whatever stands
+    around them, so what lies between can be encoded apart. Texts for other
     tokenizers, and texts that hold special tokens, are encoded as a whole.
     """
 
@@ -49,23 +69,40 @@ class Encoder:
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
                         and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding"))
         self.special = [token["content"] for token in parts.get("added_tokens", [])]
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, words: list[bytes]) -> list[bytes]:
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        whole = [not self.by_word or any(token in text for token in self.special) for text in texts]
-        split = [[text] if alone else _WORD_STARTS.split(text) for text, alone in zip(texts, whole)]
-        words = {word for pieces in split for word in pieces[1:]}
+    def _known(self, words: list[bytes]) -> list[bytes]:
+        """The ids of distinct words."""
         new = [word for word in words if word not in self.known]
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known.clear()
-            new = list(words)
-        self.known.update(zip(new, self._encode([" " + word for word in new])))
-        firsts = self._encode([pieces[0] for pieces in split])
-        return [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, split)]
+            new = words
+        self.known.update(zip(new, self._encode(new)))
+        ids = [self.known[word] for word in words]
+        for word in new:
+            if len(word) >= LONG_WORD:
+                del self.known[word]
+        return ids
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        coded = [text.encode() for text in texts]
+        ends = np.cumsum([0, *map(len, coded)])
+        data = np.frombuffer(b"".join(coded), np.uint8)
+        starts = word_starts(data, ends[:-1][np.diff(ends) > 0])
+        for i, text in enumerate(texts):
+            if not self.by_word or any(token in text for token in self.special):
+                starts[ends[i] + 1:ends[i + 1]] = False
+        places = np.append(np.flatnonzero(starts), len(data))
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)]).dictionary_encode()
+        known = self._known(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        bounds = np.cumsum([0, *map(len, known)]) // 4
+        lists = pa.LargeListArray.from_arrays(bounds, np.frombuffer(b"".join(known), np.int32)).take(words.indices)
+        values, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(places, ends)]
+        return [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -369,6 +369,30 @@ def test_words_encoded_apart_give_the_ids_of_whole_texts(tokenizer, texts, monke
     assert encoder.by_word and got == [struct.pack(f"<{len(e.ids)}i", *e.ids) for e in want]
 
 
+def test_words_are_encoded_once_whatever_marks_follow_them(tokenizer):
+    from tokenizers import Tokenizer
+
+    class Counting:
+        """A tokenizer that counts the texts it is given."""
+
+        def __init__(self):
+            self.inner, self.given = Tokenizer.from_file(tokenizer), 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.given += len(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    with open(tokenizer, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    encoder.tokenizer = Counting()
+    stems = ["".join(random.Random(i).choices("abcdefgh", k=8)) for i in range(50)]
+    texts = [" ".join([""] + [stem + mark for stem in stems]) for mark in ("", ".", ",", "!", "?", "***", "\nNext")]
+    got = encoder.ids(texts[:4]) + encoder.ids(texts[4:])
+    want = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    assert got == [struct.pack(f"<{len(e.ids)}i", *e.ids) for e in want]
+    assert encoder.tokenizer.given <= len(stems) + 7
+
+
 def test_token_files_hold_every_document_in_order(spark, docs, texts, tokenizer, tmp_path):
     from tokenizers import Tokenizer
 
