@@ -28,15 +28,27 @@ LONG_BYTES = 30
 _FIELD = "<*>"
 
 
-def template(line: Column) -> tuple[Column, Column, Column]:
-    """``line`` with its fields masked, its number of tokens, and its template as a hash. All white space counts as one space."""
-    uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
-    line = F.when(uneven, F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line)
-    fixed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"\S*[0-9]\S*", _FIELD)).otherwise(line)
-    fixed = F.trim(fixed)
+def masked_lines(text: Column) -> Column:
+    """The lines of ``text`` as ``line, fixed, bytes``: with all white space as one space, then with their fields masked, and their length."""
+    def even(line: Column) -> Column:
+        uneven = line.contains("  ") | line.contains("\t") | line.contains("\r")
+        return F.struct(F.when(uneven, F.regexp_replace(line, r"[ \t\r\f\x0B]+", " ")).otherwise(line).alias("line"),
+                        F.octet_length(F.trim(line)).alias("bytes"))
+
+    def masked(even: Column) -> Column:
+        # Tried at the start of each word only: from every letter on, a long word would be read again and again.
+        fixed = F.regexp_replace(even["line"], r"(?<!\S)[^\s0-9]*+[0-9]\S*+", _FIELD)
+        return F.struct(even["line"].alias("line"), F.trim(F.when(even["line"].rlike("[0-9]"), fixed).otherwise(even["line"])).alias("fixed"),
+                        even["bytes"].alias("bytes"))
+
+    return F.transform(F.transform(F.split(text, "\n"), even), masked)
+
+
+def template(line: Column, fixed: Column) -> tuple[Column, Column]:
+    """The number of tokens of a masked line, and its template as a hash."""
     tokens = F.when(fixed == "", 0).otherwise(F.octet_length(fixed) - F.octet_length(F.replace(fixed, F.lit(" "))) + 1)
     # Numbers alone say nothing about a template: such lines recur only as they are.
-    return fixed, tokens, F.xxhash64(F.when(F.replace(fixed, F.lit(_FIELD), F.lit("")).rlike(r"\S"), fixed).otherwise(F.trim(line)))
+    return tokens, F.xxhash64(F.when(F.replace(fixed, F.lit(_FIELD), F.lit("")).rlike(r"\S"), fixed).otherwise(F.trim(line)))
 
 
 def varied_templates(lines: DataFrame, masked: DataFrame) -> DataFrame:
@@ -82,9 +94,10 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 5, min_tokens: int = 4)
     replaced.
     """
     lines = F.split("text", "\n")
-    fixed, tokens, path = template(F.col("line"))
-    seen = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(lines).alias("at", "line"))
-            .select("doc_id", "at", fixed.alias("fixed"), tokens.alias("tokens"), path.alias("template"), F.octet_length(F.trim("line")).alias("bytes"))
+    tokens, path = template(F.col("line.line"), F.col("line.fixed"))
+    # Masked before they are exploded, so that the filters below don't mask them anew.
+    seen = (docs.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(masked_lines(F.col("text"))).alias("at", "line"))
+            .select("doc_id", "at", "line.fixed", tokens.alias("tokens"), path.alias("template"), "line.bytes")
             .where("tokens > 0").withColumn("leaf", F.xxhash64("tokens", F.substring_index("fixed", " ", DEPTH)))
             .withColumn("long_enough", F.col("tokens") >= min_tokens)
             .withColumn("long", F.col("long_enough") | (F.col("bytes") >= LONG_BYTES)).drop("bytes", "tokens"))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import struct
+import time
 import unicodedata
 import zlib
 from collections import Counter
@@ -189,6 +190,15 @@ def test_short_lines_go_by_documents_and_long_ones_from_the_second(spark):
     assert got[1]["text"] == "bbbbbbbbb\n\nYes.\n1" and got[6]["text"] == "ggggggggg\n\nNo.\n6"
 
 
+def test_fields_of_lines_with_very_long_words_are_masked_in_one_pass(spark):
+    # Made-up lines: one word has a million letters.
+    rows = [(i, f"{'ab' * 500_000} has {i} of x{i}y parts") for i in range(2)]
+    begun = time.monotonic()
+    got = _rows(line_templates.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert got[0]["text"] == rows[0][1] and (got[1]["text"], got[1]["n_dropped"]) == ("", 1)
+    assert time.monotonic() - begun < 60
+
+
 def test_lines_that_differ_in_some_words_are_one_template(spark):
     # Made-up names and prose.
     names = ["".join(c) for c in zip("ABCDEFGHIJKL", "aeiouaeiouae", "lmnrstlmnrst")]
